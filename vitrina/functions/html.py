@@ -5,11 +5,12 @@ from __future__ import annotations
 import html as _html
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrina.functions.text import as_col
+from vitrina.session import ship_package
 
 TITLE = r"(?is)<title(?:\s[^>]*)?>(.*?)</title\s*>"
 HAS_TITLE = r"(?is)<title(?:\s[^>]*)?>"
@@ -29,8 +30,15 @@ def _unescape_strip_items(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
+def _ship() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def decoded_text(c) -> Column:
     """HTML entities decoded (named and numeric) and Unicode white space stripped."""
+    _ship()
     return _unescape_strip(as_col(c))
 
 
@@ -41,6 +49,7 @@ def strip_tags(c) -> Column:
 
 def item_texts(c) -> Column:
     """For an array of HTML fragments: tags removed, entities decoded, white space stripped."""
+    _ship()
     return _unescape_strip_items(F.transform(as_col(c), lambda x: F.regexp_replace(x, "<[^>]*>", "")))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrina.operators.htmldom import Node, compile_selector, inner_html, parse
+from vitrina.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -120,6 +121,7 @@ def extract_cards(pages: DataFrame, profile: CardProfile, keys: Sequence[str] =
         return [head + (pos,) + tuple(read_field(c, profile.fields[n], src) for n in names)
                 for pos, c in enumerate(root.select(container))]
 
+    ship_package(pages.sparkSession)
     return pages.select(*keys, html).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
 
 
@@ -136,6 +138,7 @@ def extract_blocks(pages: DataFrame, selector_col: str, keys: Sequence[str], htm
         head = tuple(rec[k] for k in keys)
         return [head + (i, n.text().strip()) for i, n in enumerate(parse(src).select(compile_selector(sel)))]
 
+    ship_package(pages.sparkSession)
     return pages.select(*keys, selector_col, html).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
 
 
@@ -158,6 +161,7 @@ def extract_link(pages: DataFrame, selector_col: str, keys: Sequence[str], disab
             return [head + (None,)]
         return [head + (urljoin(rec[url] or "", n.attrs["href"]),)]
 
+    ship_package(pages.sparkSession)
     return pages.select(*keys, selector_col, url, html).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
 
 

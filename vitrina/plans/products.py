@@ -36,7 +36,11 @@ def clean_products(raw: DataFrame) -> DataFrame:
     first decimal number of the product text (often the shop's per-kilo
     price, sometimes a pack size).
     """
-    kept = drop_invalid_keys(raw, "sku_id")
+    return clean_columns(drop_invalid_keys(raw, "sku_id"))
+
+
+def clean_columns(kept: DataFrame, *extra) -> DataFrame:
+    """The clean product columns of rows that already passed the key filter, plus ``extra``."""
     especialidad = X.classify_regex("formato_raw", X.SPECIALTY_RULES, X.DEFAULT_SPECIALTY)
     return kept.select(
         "sku_id", "tienda", "marca", "formato_raw",
@@ -45,6 +49,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         F.when(F.col("opiniones").rlike("^[0-9]+$"), F.col("opiniones").try_cast("int")).alias("opiniones"),
         P.first_decimal("formato_raw").alias("precio_kg"),
         especialidad.alias("especialidad"),
+        *extra,
     ).withColumn("id_registro_unico", X.composite_key(["marca", "especialidad", "sku_id"]))
 
 

@@ -61,3 +61,33 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def run_id() -> str:
     """A fresh identifier for one run's outputs."""
     return uuid.uuid4().hex[:12]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Stages that run Python (the HTML pass, entity decoding) import the
+    package on the executors. When it is not installed there, a zip of it is
+    added to the context once, the way ``--py-files`` would ship it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="vitrina-pkg-")
+    path = os.path.join(folder, "vitrina.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
