@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrina.functions.text import as_col, remove_all
+from vitrina.functions.text import as_col, remove_all, reusable
 
 # A plain decimal number: digits with an optional fractional part.
 PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
@@ -19,12 +19,14 @@ PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
 PADDED_NUMBER = r"^\s*[0-9]+(\.[0-9]+)?\s*$"
 
 
+@reusable
 def plain_number(c) -> Column:
     """The text as a double when it is a plain decimal number, else NULL."""
     c = as_col(c)
     return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
 
 
+@reusable
 def price_strict(c, strip: Iterable[str] = ("$", "/mes", ".", ",", "\n")) -> Column:
     """Remove the given substrings, trim spaces; all digits is the price, anything else 0.0.
 
@@ -35,18 +37,21 @@ def price_strict(c, strip: Iterable[str] = ("$", "/mes", ".", ",", "\n")) -> Col
     return F.coalesce(F.when(t.rlike("^[0-9]+$"), t.try_cast("double")), F.lit(0.0))
 
 
+@reusable
 def price_digits(c) -> Column:
     """Every ASCII digit of the text joined into one number; none gives 0.0."""
     d = F.regexp_replace(as_col(c), "[^0-9]", "")
     return F.coalesce(F.when(d != "", d.try_cast("double")), F.lit(0.0))
 
 
+@reusable
 def price_decimal_point(c, remove: Iterable[str] = ("£", ",")) -> Column:
     """Pound prices: drop the symbol and thousands commas; NULL when not a plain number."""
     t = remove_all(as_col(c), remove)
     return F.when(t.rlike(PADDED_NUMBER), F.trim(t).try_cast("double"))
 
 
+@reusable
 def price_decimal_comma(c) -> Column:
     """Keep digits, '.' and ','; every ',' becomes '.'; read as a number or NULL.
 
@@ -57,6 +62,7 @@ def price_decimal_comma(c) -> Column:
     return plain_number(F.translate(kept, ",", "."))
 
 
+@reusable
 def price_from_parts(whole, fraction) -> Column:
     """``whole + '.' + fraction`` (each defaulting to '0'), keeping only digits and dots."""
     w = F.coalesce(as_col(whole), F.lit("0"))
@@ -64,24 +70,28 @@ def price_from_parts(whole, fraction) -> Column:
     return F.regexp_replace(F.concat(w, F.lit("."), f), "[^0-9.]", "")
 
 
+@reusable
 def digits_count(c, default: int = 0) -> Column:
     """All ASCII digits joined into a bigint (rooms, reviews); none gives ``default``."""
     d = F.regexp_replace(as_col(c), "[^0-9]", "")
     return F.coalesce(F.when(d != "", d.try_cast("bigint")), F.lit(default).cast("bigint"))
 
 
+@reusable
 def first_int(c, pattern: str, default: int = 0) -> Column:
     """Group 1 of the first match of ``pattern`` as a bigint, else ``default``."""
     g = F.regexp_extract(as_col(c), pattern, 1)
     return F.coalesce(F.when(g != "", g.try_cast("bigint")), F.lit(default).cast("bigint"))
 
 
+@reusable
 def first_decimal(c, pattern: str = r"(\d+[.,]\d+)") -> Column:
     """First number with a decimal separator, ',' read as '.', else NULL."""
     g = F.regexp_extract(as_col(c), pattern, 1)
     return F.when(g != "", F.translate(g, ",", ".").try_cast("double"))
 
 
+@reusable
 def rating_token(c) -> Column:
     """Rating text before the first space with ',' as '.', read as a double (NULL if not a number)."""
     r = _rating_text(c)
@@ -89,6 +99,7 @@ def rating_token(c) -> Column:
     return F.when(tok.rlike(r"^[0-9]+(\.[0-9]*)?$|^\.[0-9]+$"), tok.try_cast("double"))
 
 
+@reusable
 def rating_number_text(c) -> Column:
     """First ``\\d+[.,]?\\d*`` in the rating text, kept as text; '' when none."""
     return F.regexp_extract(_rating_text(c), r"(\d+[.,]?\d*)", 1)
@@ -99,6 +110,7 @@ def _rating_text(c) -> Column:
     return F.when(c.isNull() | (F.trim(c) == ""), F.lit("0")).otherwise(c)
 
 
+@reusable
 def weight_kg(c) -> Column:
     """Pack weight in kilos from the product text.
 
@@ -114,6 +126,7 @@ def weight_kg(c) -> Column:
     return F.when(grams, n / 1000.0).otherwise(n)
 
 
+@reusable
 def convert_currency(price, currency, rates: dict[str, float] | None = None) -> Column:
     """Divide by the rate of the row's currency; other or NULL currencies pass through.
 
@@ -127,11 +140,13 @@ def convert_currency(price, currency, rates: dict[str, float] | None = None) ->
     return out
 
 
+@reusable
 def presence_flag(c) -> Column:
     """1 when the count is above zero, else 0."""
     return F.when(as_col(c) > 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
+@reusable
 def format_money(c) -> Column:
     """``$`` plus the value rounded half up to whole units, with comma grouping."""
     return F.concat(F.lit("$"), F.format_number(F.round(as_col(c), 0), 0))

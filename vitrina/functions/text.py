@@ -2,12 +2,54 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _freeze(v):
+    if isinstance(v, (str, int, float, bool, type(None))):
+        return v
+    if isinstance(v, (list, tuple)):
+        items = tuple(_freeze(x) for x in v)
+        return None if any(x is _UNHASHABLE for x in items) else items
+    if isinstance(v, dict):
+        items = tuple((k, _freeze(x)) for k, x in v.items())
+        return None if any(x is _UNHASHABLE for _, x in items) else ("dict", items)
+    return _UNHASHABLE
+
+
+_UNHASHABLE = object()
+
+
+def reusable(fn):
+    """Build an expression once per process when it is called with plain arguments.
+
+    Column expressions are unresolved trees over column names, so one built
+    object can serve every DataFrame; building a wide parsing expression takes
+    many round trips to the JVM. Calls with ``Column`` arguments are built
+    each time.
+    """
+    cache: dict = {}
+
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        key = (_freeze(args), _freeze(kwargs))
+        if _UNHASHABLE in key or key[0] is None or key[1] is None:
+            return fn(*args, **kwargs)
+        try:
+            return cache[key]
+        except KeyError:
+            out = cache[key] = fn(*args, **kwargs)
+            return out
+        except TypeError:
+            return fn(*args, **kwargs)
+
+    return wrapper
+
+
 def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -24,21 +66,25 @@ def trim_spaces(c) -> Column:
     return F.trim(as_col(c))
 
 
+@reusable
 def strip_unicode(c) -> Column:
     """Strip leading and trailing Unicode white space, including no-break spaces."""
     return F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", "")
 
 
+@reusable
 def has_text(c) -> Column:
     """True when the text has at least one character that is not Unicode white space."""
     return F.coalesce(as_col(c).rlike(r"(?U)\S"), F.lit(False))
 
 
+@reusable
 def normalize_location(c) -> Column:
     """Lower-case and strip spaces; NULL stays NULL."""
     return F.trim(F.lower(as_col(c)))
 
 
+@reusable
 def search_text(*cols) -> Column:
     """``lower(a + ' ' + b ...)``; NULL when any part is NULL, as the reports expect."""
     parts = []
@@ -49,11 +95,13 @@ def search_text(*cols) -> Column:
     return F.lower(F.concat(*parts))
 
 
+@reusable
 def brand_from_title(c) -> Column:
     """Text before the first U+0020 space, case kept; a leading space gives ''."""
     return F.substring_index(as_col(c), " ", 1)
 
 
+@reusable
 def classify_contains(c, rules: Sequence[tuple[str, str]], default: str | None = None) -> Column:
     """Label of the first rule whose substring occurs in the text, else ``default``."""
     c = as_col(c)
@@ -63,6 +111,7 @@ def classify_contains(c, rules: Sequence[tuple[str, str]], default: str | None =
     return out
 
 
+@reusable
 def classify_regex(c, rules: Sequence[tuple[str, str]], default: str | None = None) -> Column:
     """Label of the first rule whose case-insensitive pattern matches, else ``default``."""
     c = as_col(c)
@@ -72,6 +121,7 @@ def classify_regex(c, rules: Sequence[tuple[str, str]], default: str | None = No
     return out
 
 
+@reusable
 def keyword_flag(c, words: Iterable[str]) -> Column:
     """1 when any word is a substring of the text, else 0 (NULL text gives 0)."""
     c = as_col(c)
@@ -81,6 +131,7 @@ def keyword_flag(c, words: Iterable[str]) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+@reusable
 def composite_key(cols: Sequence, sep: str = "_") -> Column:
     """Parts joined with ``sep``; NULL when any part is NULL."""
     parts = []

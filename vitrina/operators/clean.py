@@ -149,3 +149,14 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[By] | None
     if order is None:
         return df.dropDuplicates(list(keys))
     return pick_one(df, keys, order)
+
+
+def stamp_provenance(df: DataFrame, captured_at=None, **tags) -> DataFrame:
+    """Add the capture time and constant provenance columns (shop, group, owner, currency...).
+
+    The capture time is an argument, not the clock, so a rerun stamps the same rows alike.
+    """
+    cols = {name: F.lit(value) for name, value in tags.items()}
+    if captured_at is not None:
+        cols["fecha_captura"] = F.lit(captured_at).cast("string")
+    return df.withColumns(cols)

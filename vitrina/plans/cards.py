@@ -68,6 +68,30 @@ def details_by_position(df: DataFrame, names=("dormitorios", "estacionamientos",
     return df.select("card_id", *[F.coalesce(F.get(texts, i), F.lit("0")).alias(n) for i, n in enumerate(names)])
 
 
+# Icons that mark a detail item, tested in this order; the last item of a kind wins.
+DETAIL_MARKERS = [("dormitorios", "#bed"), ("banos", "#bath"), ("estacionamiento", "#parking")]
+
+
+def details_by_marker(df: DataFrame, items: str = "detalles", markers=DETAIL_MARKERS) -> DataFrame:
+    """Detail items assigned by the icon in their markup (first matching icon claims an item).
+
+    Each field is the tag-stripped text of the last item it claims, '0' when none.
+    """
+    out = {}
+    for i, (name, marker) in enumerate(markers):
+        earlier = [m for _, m in markers[:i]]
+
+        def keep(x, marker=marker, earlier=earlier):
+            cond = x.contains(marker)
+            for e in earlier:
+                cond = cond & ~x.contains(e)
+            return cond
+
+        last = F.try_element_at(F.filter(F.col(items), keep), F.lit(-1))
+        out[name] = F.coalesce(F.regexp_replace(last, "<[^>]*>", ""), F.lit("0"))
+    return df.withColumns(out)
+
+
 def run_details_by_position(spark, base_dir):
     c = cards(spark, base_dir).filter((F.col("portal_id") == 1) & F.col("detalles").isNotNull())
     return details_by_position(c)
