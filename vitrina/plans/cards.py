@@ -195,12 +195,14 @@ def void_inactive_listings(details: DataFrame, portal_id: int = 3) -> DataFrame:
     A flagged listing has its price voided (0.0) by the capture job, so it
     drops out at consolidation.
     """
-    latest = latest_detail(details.filter(F.col("portal_id") == portal_id).select("enlace", "capturado_en", "estado_http", "html"))
     low = F.lower(F.col("html"))
     inactive = F.lit(False)
     for m in INACTIVE_MARKERS:
         inactive = inactive | low.contains(m)
-    return latest.select("enlace", "capturado_en", "estado_http", inactive.alias("inactiva"))
+    # The flag is computed per fetch, so the page body never takes part in the shuffle.
+    flagged = details.filter(F.col("portal_id") == portal_id).select("enlace", "capturado_en", "estado_http",
+                                                                   inactive.alias("inactiva"))
+    return latest_detail(flagged)
 
 
 def run_void_inactive_listings(spark, base_dir):

@@ -211,17 +211,38 @@ def run_detail_description_text(spark, base_dir):
     return detail_texts(detail_pages(spark, base_dir))
 
 
-def latest_fetch(details: DataFrame, only_ok: bool = False) -> DataFrame:
-    """Latest fetch per link (optionally among successful fetches only)."""
+def latest_fetch(details: DataFrame, only_ok: bool = False, extra=()) -> DataFrame:
+    """Latest fetch per link (optionally among successful fetches only), without the page body.
+
+    Only the link, fetch time, status and any ``extra`` per-fetch columns take
+    part, so the shuffle moves a few small columns instead of whole pages.
+    """
     d = details.filter(F.col("estado_http") == 200) if only_ok else details
-    return pick_one(d.select("enlace", "capturado_en", "estado_http", "html"), ["enlace"],
-                    [By("capturado_en", descending=True)])
+    meta = d.select("enlace", "capturado_en", "estado_http", *extra)
+    return pick_one(meta, ["enlace"], [By("capturado_en", descending=True)])
+
 
+def first_block_text(pages: DataFrame, selector: str, keys=("enlace",)) -> DataFrame:
+    """``(keys..., texto)``: text of the first element matching ``selector``; pages without one are absent."""
+    keys = list(keys)
+    blocks = extract_blocks(pages.withColumn("_sel", F.lit(selector)), "_sel", keys)
+    return blocks.filter(F.col("pos") == 0).select(*keys, "texto")
 
-def first_block_text(pages: DataFrame, selector: str) -> DataFrame:
-    """``(enlace, texto)``: text of the first element matching ``selector``; pages without one are absent."""
-    blocks = extract_blocks(pages.withColumn("_sel", F.lit(selector)), "_sel", ["enlace"])
-    return blocks.filter(F.col("pos") == 0).select("enlace", "texto")
+
+def latest_detail_text(details: DataFrame, selector: str, only_ok: bool = False, parse_failed: bool = False) -> DataFrame:
+    """``(enlace, estado_http, texto)`` of each link's latest fetch.
+
+    Fetches are parsed where they sit (a narrow stage); the latest fetch is
+    chosen over small columns; the two meet in an equi-join. ``texto`` is NULL
+    when the latest fetch has no matching element, or failed and
+    ``parse_failed`` is off.
+    """
+    latest = latest_fetch(details, only_ok)
+    ok = details if parse_failed else details.filter(F.col("estado_http") == 200)
+    ok = ok.select("enlace", "capturado_en", "html")
+    # Copies of one fetch are identical, so any one of them will do.
+    texts = first_block_text(ok, selector, ("enlace", "capturado_en")).dropDuplicates(["enlace", "capturado_en"])
+    return latest.join(texts, ["enlace", "capturado_en"], "left").select("enlace", "estado_http", "texto")
 
 
 def _last_item(items: str, marker: str, earlier: list[str]) -> Column:
@@ -240,8 +261,8 @@ def aviso_records(cards: DataFrame, details: DataFrame) -> DataFrame:
     description block yield no record.
     """
     valid = require_fields(cards.filter(F.col("portal_id") == 1), ["titulo", "precio_crudo"])
-    latest = latest_fetch(details).filter(F.col("estado_http") == 200)
-    desc = first_block_text(latest, "div.acerca__texto").withColumnRenamed("texto", "_d")
+    desc = latest_detail_text(details, "div.acerca__texto")
+    desc = desc.filter((F.col("estado_http") == 200) & F.col("texto").isNotNull()).select("enlace", F.col("texto").alias("_d"))
     joined = valid.join(desc, "enlace")
     s = X.search_text("titulo", "_d")
     bed = _last_item("detalles", "#bed", [])
@@ -275,7 +296,7 @@ def ficha_records(cards: DataFrame, details: DataFrame, host: str = FICHA_HOST)
     t = F.lower(F.col("descripcion"))
     c = c.withColumn("ubicacion", X.classify_contains(t, X.CAPTURE_CITY_RULES)).filter(F.col("ubicacion").isNotNull())
     c = c.withColumn("precio", P.price_strict("precio_crudo", ["$", "/mes", ".", ","])).filter(F.col("precio") != 0.0)
-    body = first_block_text(latest_fetch(details), "body").select("enlace", F.lower("texto").alias("_b"))
+    body = latest_detail_text(details, "body", parse_failed=True).select("enlace", F.lower("texto").alias("_b"))
     j = c.join(body, "enlace", "left")
     flags = [F.coalesce(X.keyword_flag(F.col("_b"), words), F.lit(0)).cast("bigint").alias(k)
              for k, words in X.FICHA_AMENITIES.items()]
@@ -299,11 +320,11 @@ def portal_records(cards: DataFrame, details: DataFrame, spec: DataFrame) -> Dat
     c = c.withColumn("ubicacion", X.classify_contains(F.lower(F.trim("ubicacion")), X.CAPTURE_CITY_RULES))
     c = c.filter(F.col("ubicacion").isNotNull())
     c = c.withColumn("precio", P.price_strict("precio_crudo", ["$", ".", ",", "\n"])).filter(F.col("precio") != 0.0)
-    latest = latest_fetch(details)
     inactive = F.lit(False)
     for m in INACTIVE_MARKERS:
         inactive = inactive | F.lower("html").contains(m)
-    state = latest.select("enlace", ((F.col("estado_http") == 200) & ~inactive).alias("_activa"))
+    latest = latest_fetch(details, extra=(inactive.alias("_inactiva"),))
+    state = latest.select("enlace", ((F.col("estado_http") == 200) & ~F.col("_inactiva")).alias("_activa"))
     specs = pivot_spec_rows(spec)
     j = c.join(state, "enlace", "left").join(specs, "enlace", "left")
     live = F.coalesce(F.col("_activa"), F.lit(False))
@@ -328,7 +349,7 @@ def rental_amenity_report(cards: DataFrame, details: DataFrame, lo: float = 1500
     description comes from the latest successful detail fetch.
     """
     valid = require_fields(cards.filter(F.col("portal_id") == 1), ["titulo", "precio_crudo"])
-    desc = first_block_text(latest_fetch(details, only_ok=True), "div.acerca__texto").withColumnRenamed("texto", "_d")
+    desc = latest_detail_text(details, "div.acerca__texto", only_ok=True).select("enlace", F.col("texto").alias("_d"))
     j = valid.join(desc, "enlace", "left")
     direccion = F.coalesce(F.trim("ubicacion"), F.lit("Dirección no especificada"))
     descripcion = F.coalesce(F.col("_d"), F.lit("Sin descripción"))
