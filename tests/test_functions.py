@@ -176,3 +176,12 @@ def test_keyed_hash_matches_md5(spark):
 @pytest.mark.parametrize("text,expected", [("  AB  ", "ab"), ("\u00a0AB\u00a0", "\u00a0ab\u00a0"), (" \tAB ", "\tab"), (None, None)])
 def test_location_trims_spaces_only(spark, text, expected):
     assert one_col(spark, [text], X.normalize_location) == [expected]
+
+
+def test_details_by_marker(spark):
+    from vitrina.plans.cards import details_by_marker
+    bed, bath, park = ('<svg><use href="#bed"></use></svg>', '<svg><use href="#bath"></use></svg>',
+                       '<svg><use href="#parking"></use></svg>')
+    df = spark.createDataFrame([([bed + "2 dorm.", park + "1", bath + "1 baño", bed + "3 dorm."],), ([],)], "detalles array<string>")
+    got = [(r.dormitorios, r.banos, r.estacionamiento) for r in details_by_marker(df).collect()]
+    assert got == [("3 dorm.", "1 baño", "1"), ("0", "0", "0")]

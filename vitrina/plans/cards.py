@@ -77,16 +77,17 @@ def details_by_marker(df: DataFrame, items: str = "detalles", markers=DETAIL_MAR
 
     Each field is the tag-stripped text of the last item it claims, '0' when none.
     """
-    out = {}
-    for i, (name, marker) in enumerate(markers):
-        earlier = [m for _, m in markers[:i]]
-
-        def keep(x, marker=marker, earlier=earlier):
+    def claims(marker, earlier):
+        def keep(x):
             cond = x.contains(marker)
             for e in earlier:
                 cond = cond & ~x.contains(e)
             return cond
+        return keep
 
+    out = {}
+    for i, (name, marker) in enumerate(markers):
+        keep = claims(marker, [m for _, m in markers[:i]])
         last = F.try_element_at(F.filter(F.col(items), keep), F.lit(-1))
         out[name] = F.coalesce(F.regexp_replace(last, "<[^>]*>", ""), F.lit("0"))
     return df.withColumns(out)
@@ -220,3 +221,9 @@ def plan_page_urls(portals: DataFrame) -> DataFrame:
 
 def run_plan_page_urls(spark, base_dir):
     return plan_page_urls(read_table(spark, base_dir, "portals"))
+
+
+def run_details_by_marker(spark, base_dir):
+    """Bedrooms, bathrooms and parking text of each first-portal card, read by item icon."""
+    c = cards(spark, base_dir).filter((F.col("portal_id") == 1) & F.col("detalles").isNotNull())
+    return details_by_marker(c).select("card_id", "dormitorios", "banos", "estacionamiento")
