@@ -66,3 +66,15 @@ def test_chain_of_sparse_cells_and_border_points(spark):
 def test_null_coordinates_are_not_points(spark):
     df = spark.createDataFrame([(0.0, 0.0), (None, 1.0), (0.1, 0.1)], "pc1 double, pc2 double")
     assert dbscan(df, eps=0.5, min_samples=2).count() == 2
+
+
+def test_dense_region_and_near_gap(spark):
+    import numpy as np
+    rnd = np.random.default_rng(4)
+    a = rnd.uniform(0, 3, size=(900, 2))
+    b = rnd.uniform(0, 1.5, size=(300, 2)) + np.array([3.55, 0.0])  # a gap just over eps
+    c = rnd.uniform(-6, 9, size=(120, 2))
+    pts = [tuple(map(float, np.round(p, 4))) for p in np.vstack([a, b, c])]
+    df = spark.createDataFrame(pts, "pc1 double, pc2 double")
+    got = sorted(tuple(r) for r in dbscan(df, eps=0.5, min_samples=5).collect())
+    assert got == brute(pts, 0.5, 5)

@@ -19,12 +19,15 @@ Plan (grid DBSCAN, after Gan and Tao, SIGMOD 2015):
    ``25 * min_samples`` rows per location: linear in the input.
 4. Core cells are linked when two of their cores are within eps. Each cell is
    split into R x R sub-cells; a pair of non-empty sub-cells whose farthest
-   corners are within eps links the cells outright. Only sub-cell pairs that
-   straddle the eps boundary, for cell pairs not already linked, compare
-   points.
-5. Connected components of the cell graph by min-label propagation with
-   pointer jumping; every round is checkpointed to the session's checkpoint
-   folder, and the job fails if it does not converge in ``max_rounds``.
+   corners are within eps links the cells outright.
+5. Connected components over those certain links. Only sub-cell pairs that
+   straddle the eps boundary *and* whose cells are still in different
+   components compare points; inside a dense region every cell is already
+   connected, so no points are compared there. The components are then
+   merged over the verified links.
+6. Components are found by min-label propagation with pointer jumping;
+   every round is checkpointed to the session's checkpoint folder, and the
+   job fails if it does not converge in ``max_rounds``.
 """
 
 from __future__ import annotations
@@ -120,16 +123,23 @@ def dbscan(df: DataFrame, x: str = "pc1", y: str = "pc2", eps: float = 0.5, min_
     near2 = (F.greatest(di - 1, F.lit(0)) * ss) ** 2 + (F.greatest(dj - 1, F.lit(0)) * ss) ** 2
     sp = sp.select("nid", "bnid", "sx", "sy", "bsx", "bsy", far2.alias("far2"), near2.alias("near2"))
     sure = sp.filter(F.col("far2") <= eps2).select(F.col("nid").alias("src"), F.col("bnid").alias("dst")).distinct()
-    unsure = sp.filter((F.col("far2") > eps2) & (F.col("near2") <= eps2))
-    unsure = unsure.join(sure, (unsure["nid"] == sure["src"]) & (unsure["bnid"] == sure["dst"]), "left_anti")
+    nodes = cores.select(F.col("nid").alias("node")).distinct()
+    first = connected_components(nodes, sure, max_rounds)
+
+    # Point checks only where the certain links leave two cells in different components.
+    la, lb = first.select(F.col("node").alias("nid"), F.col("label").alias("la")), \
+        first.select(F.col("node").alias("bnid"), F.col("label").alias("lb"))
+    unsure = sp.filter((F.col("far2") > eps2) & (F.col("near2") <= eps2)).join(la, "nid").join(lb, "bnid")
+    unsure = unsure.filter(F.col("la") != F.col("lb"))
     pa = cores.select("nid", "sx", "sy", F.col("x").alias("ax"), F.col("y").alias("ay"))
     pb = cores.select(F.col("nid").alias("bnid"), F.col("sx").alias("bsx"), F.col("sy").alias("bsy"),
                       F.col("x").alias("bx"), F.col("y").alias("by"))
     checked = unsure.join(pa, ["nid", "sx", "sy"]).join(pb, ["bnid", "bsx", "bsy"])
-    checked = checked.filter(_dist2("ax", "ay", "bx", "by") <= eps2).select(F.col("nid").alias("src"), F.col("bnid").alias("dst"))
-    edges = sure.unionByName(checked).distinct()
-
-    labels = connected_components(cores.select(F.col("nid").alias("node")), edges, max_rounds)
+    checked = checked.filter(_dist2("ax", "ay", "bx", "by") <= eps2)
+    comp_edges = checked.select(F.col("la").alias("src"), F.col("lb").alias("dst")).distinct()
+    merged = connected_components(first.select(F.col("label").alias("node")).distinct(), comp_edges, max_rounds)
+    labels = first.join(merged.select(F.col("node").alias("label"), F.col("label").alias("final")), "label")
+    labels = labels.select("node", F.col("final").alias("label"))
 
     # Number the clusters by their smallest core point; one row per cluster.
     first = cores.join(labels, cores["nid"] == labels["node"]).groupBy("label").agg(F.min(F.struct("x", "y")).alias("first"))
