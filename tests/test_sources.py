@@ -48,3 +48,13 @@ def test_parquet_hand_off(spark, tmp_path):
     write_parquet(df, path)
     write_parquet(df, path)
     assert read_parquet(spark, path).collect() == df.collect()
+
+
+def test_append_run_leaves_nothing_for_empty_input(spark, tmp_path):
+    import os
+    from vitrina.plans.pages import append_run
+    df = spark.createDataFrame([ROW], RENTAL_RECORD)
+    out = append_run(df.limit(0), str(tmp_path / "runs"))
+    assert out.count() == 0 and (not os.path.exists(tmp_path / "runs") or os.listdir(tmp_path / "runs") == [])
+    assert append_run(df, str(tmp_path / "runs")).count() == 1
+    assert len(os.listdir(tmp_path / "runs")) == 1

@@ -104,6 +104,21 @@ def _map_rows(fn: Callable[[dict], list[tuple]], columns: list[str]) -> Callable
     return run
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread a small page table over the cluster before the CPU-heavy parse.
+
+    A table that arrives in fewer partitions than the cluster's default
+    parallelism (a single large file, say) would be parsed by a handful of
+    Python workers; it is repartitioned round-robin first. Inputs that already
+    come in many partitions are left as they are, so their pages are not
+    shuffled.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target)
+    return pages
+
+
 def extract_cards(pages: DataFrame, profile: CardProfile, keys: Sequence[str] = ("page_id",), html: str = "html") -> DataFrame:
     """One row per container element of every page, numbered ``card_pos`` from 0 in document order."""
     keys = list(keys)
@@ -122,7 +137,7 @@ def extract_cards(pages: DataFrame, profile: CardProfile, keys: Sequence[str] =
                 for pos, c in enumerate(root.select(container))]
 
     ship_package(pages.sparkSession)
-    return pages.select(*keys, html).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
+    return spread(pages.select(*keys, html)).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
 
 
 def extract_blocks(pages: DataFrame, selector_col: str, keys: Sequence[str], html: str = "html") -> DataFrame:
@@ -139,7 +154,7 @@ def extract_blocks(pages: DataFrame, selector_col: str, keys: Sequence[str], htm
         return [head + (i, n.text().strip()) for i, n in enumerate(parse(src).select(compile_selector(sel)))]
 
     ship_package(pages.sparkSession)
-    return pages.select(*keys, selector_col, html).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
+    return spread(pages.select(*keys, selector_col, html)).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
 
 
 def extract_link(pages: DataFrame, selector_col: str, keys: Sequence[str], disabled_class: str | None = None,
@@ -162,7 +177,7 @@ def extract_link(pages: DataFrame, selector_col: str, keys: Sequence[str], disab
         return [head + (urljoin(rec[url] or "", n.attrs["href"]),)]
 
     ship_package(pages.sparkSession)
-    return pages.select(*keys, selector_col, url, html).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
+    return spread(pages.select(*keys, selector_col, url, html)).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
 
 
 def first_available(*cols, default=None):

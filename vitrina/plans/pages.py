@@ -180,14 +180,19 @@ def pet_products(pages: DataFrame, portals: DataFrame) -> DataFrame:
 def append_run(df: DataFrame, collection: str) -> DataFrame:
     """Append this run's rows to a collection as its own ``run=`` folder and return them.
 
-    Nothing is written for empty input. Returning the written folder means
-    the result is not computed a second time.
+    The rows are computed once, by the write; the result is read back from
+    the written folder. When the run produced no rows, the folder this run
+    just created is removed again, so nothing is left for empty input.
     """
-    if df.isEmpty():
-        return df
+    spark = df.sparkSession
     path = f"{collection.rstrip('/')}/run={run_id()}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    if out.isEmpty():
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+        return spark.createDataFrame([], df.schema)
+    return out
 
 
 def run_extract_pet_products(spark, base_dir):
