@@ -74,3 +74,13 @@ def test_keyed_split_is_repeatable(spark):
     a = train_test_split(df, key=["k"]).filter("lado = 'train'").count()
     b = train_test_split(df.repartition(9), key=["k"]).filter("lado = 'train'").count()
     assert a == b and 1200 < a < 1600
+
+
+def test_global_rank_is_a_dense_numbering(spark):
+    from vitrina.operators.rank import global_rank
+    rnd = random.Random(9)
+    rows = [(rnd.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "v int, id int").repartition(6)
+    got = {r.id: r.rango for r in global_rank(df, [F.col("v").desc(), F.col("id")]).collect()}
+    exp = {r[1]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (-r[0], r[1])))}
+    assert got == exp

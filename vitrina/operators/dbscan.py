@@ -34,9 +34,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.operators.rank import global_rank
+
 
 def _dist2(ax, ay, bx, by):
     return (F.col(ax) - F.col(bx)) ** 2 + (F.col(ay) - F.col(by)) ** 2
@@ -141,9 +143,9 @@ def dbscan(df: DataFrame, x: str = "pc1", y: str = "pc2", eps: float = 0.5, min_
     labels = first.join(merged.select(F.col("node").alias("label"), F.col("label").alias("final")), "label")
     labels = labels.select("node", F.col("final").alias("label"))
 
-    # Number the clusters by their smallest core point; one row per cluster.
+    # Number the clusters by their smallest core point, with a distributed rank.
     first = cores.join(labels, cores["nid"] == labels["node"]).groupBy("label").agg(F.min(F.struct("x", "y")).alias("first"))
-    numbered = first.withColumn("cluster", (F.row_number().over(Window.orderBy("first")) - 1).cast("int"))
+    numbered = global_rank(first, [F.col("first")], "cluster", start=0).withColumn("cluster", F.col("cluster").cast("int"))
     cell_cluster = labels.join(numbered, "label").select(F.col("node").alias("nid"), "cluster")
 
     core_q = loc.filter("core").select(F.col("x").alias("qx"), F.col("y").alias("qy"))

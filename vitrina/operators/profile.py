@@ -65,16 +65,16 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
 def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Integer codes per label: most frequent first, ties by label; NULL gets the extra last code.
 
-    The label tables hold one row per distinct label, so ranking them is cheap
-    next to the counting pass.
+    Labels are counted with a partial aggregation and numbered by a
+    distributed global rank, so no step holds every label in one task.
     """
-    from pyspark.sql import Window
+    from vitrina.operators.rank import global_rank
     parts = []
     for c in cols:
         counts = df.groupBy(F.col(c).alias("etiqueta")).agg(F.count(F.lit(1)).alias("filas"))
         known = counts.filter(F.col("etiqueta").isNotNull())
-        ordered = Window.orderBy(F.col("filas").desc(), F.encode("etiqueta", "UTF-8").asc())
-        ranked = known.withColumn("codigo", (F.row_number().over(ordered) - 1).cast("int"))
+        ranked = global_rank(known, [F.col("filas").desc(), F.encode("etiqueta", "UTF-8").asc()], "codigo", start=0)
+        ranked = ranked.withColumn("codigo", F.col("codigo").cast("int"))
         n_known = known.select(F.count(F.lit(1)).cast("int")).scalar()
         nulls = counts.filter(F.col("etiqueta").isNull()).withColumn("codigo", n_known)
         parts.append(ranked.unionByName(nulls).withColumn("columna", F.lit(c)))

@@ -50,3 +50,24 @@ def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.7, 0.3), s
     else:
         cond = keyed_hash32(seed, key) < F.lit(frac * TWO_32)
     return df.withColumn(side, F.when(cond, F.lit("train")).otherwise(F.lit("test")))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rango", start: int = 1) -> DataFrame:
+    """Number every row ``start, start+1, ...`` in a total order, without a single-partition window.
+
+    The rows are sorted with a range-partitioned ``orderBy``; each row's place
+    inside its sorted partition comes from ``monotonically_increasing_id``
+    (partition index in the upper bits, position in the lower 33), and each
+    partition's offset from a table of one count per partition. The order
+    must be total for the numbering to be repeatable.
+    """
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_mid", F.monotonically_increasing_id())
+    sorted_df = sorted_df.checkpoint(eager=True)
+    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition of the sorted data.
+    offsets = counts.withColumn("_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+    offsets = F.broadcast(offsets.select("_pid", F.coalesce("_off", F.lit(0)).alias("_off")))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    out = sorted_df.join(offsets, "_pid").withColumn(name, (F.col("_off") + local + F.lit(start)).cast("bigint"))
+    return out.drop("_pid", "_mid", "_off")
