@@ -185,3 +185,18 @@ def test_details_by_marker(spark):
     df = spark.createDataFrame([([bed + "2 dorm.", park + "1", bath + "1 baño", bed + "3 dorm."],), ([],)], "detalles array<string>")
     got = [(r.dormitorios, r.banos, r.estacionamiento) for r in details_by_marker(df).collect()]
     assert got == [("3 dorm.", "1 baño", "1"), ("0", "0", "0")]
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+    from vitrina.operators.profile import exact_quantiles
+    rnd = np.random.default_rng(1)
+    rows = [("hot" if i % 3 else f"g{i % 5}", float(np.round(rnd.normal(10, 3), 2))) for i in range(2500)] + [("one", 7.0), ("nan", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r.g: r for r in exact_quantiles(df, "v", [0.01, 0.25, 0.5, 0.99], ["a", "b", "c", "d"], by=["g"]).collect()}
+    assert "nan" not in got
+    for g in {r[0] for r in rows} - {"nan"}:
+        v = np.array([r[1] for r in rows if r[0] == g])
+        exp = np.quantile(v, [0.01, 0.25, 0.5, 0.99])
+        assert got[g].n == len(v)
+        assert [got[g].a, got[g].b, got[g].c, got[g].d] == pytest.approx(list(exp), rel=1e-12)

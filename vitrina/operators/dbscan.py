@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators.rank import global_rank
+from vitrina.session import materialize
 
 
 def _dist2(ax, ay, bx, by):
@@ -63,8 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     label's label; labels only decrease, so the total falls until it is fixed.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    both = materialize(both.distinct())
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
     total = labels.select(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         sent = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
@@ -72,7 +73,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         a, b = merged.alias("a"), merged.alias("b")
         jumped = a.join(b, F.col("a.label") == F.col("b.node")).select(
             F.col("a.node").alias("node"), F.least(F.col("a.label"), F.col("b.label")).alias("label"))
-        labels = jumped.checkpoint(eager=True)
+        labels = materialize(jumped)
         new_total = labels.select(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
             return labels
@@ -96,7 +97,7 @@ def dbscan(df: DataFrame, x: str = "pc1", y: str = "pc2", eps: float = 0.5, min_
     loc = loc.withColumn("sx", F.floor(F.col("x") / ss)).withColumn("sy", F.floor(F.col("y") / ss))
     loc = loc.withColumn("cx", F.floor(F.col("sx") / sub)).withColumn("cy", F.floor(F.col("sy") / sub))
     cells = loc.groupBy("cx", "cy").agg(F.sum("w").alias("cw"))
-    loc = loc.join(cells, ["cx", "cy"]).withColumn("nid", _cell_id("cx", "cy")).checkpoint(eager=True)
+    loc = materialize(loc.join(cells, ["cx", "cy"]).withColumn("nid", _cell_id("cx", "cy")))
 
     # Neighbour weights of locations in sparse cells: join on the 25 nearby cells.
     probe = loc.filter(F.col("cw") < min_samples).select(
@@ -105,12 +106,12 @@ def dbscan(df: DataFrame, x: str = "pc1", y: str = "pc2", eps: float = 0.5, min_
     targets = loc.select("cx", "cy", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"),
                          F.col("nid").alias("qnid"))
     pairs = probe.join(targets, ["cx", "cy"]).filter(_dist2("px", "py", "qx", "qy") <= eps2)
-    pairs = pairs.select("px", "py", "qx", "qy", "qw", "qnid").checkpoint(eager=True)
+    pairs = materialize(pairs.select("px", "py", "qx", "qy", "qw", "qnid"))
     nbr = pairs.groupBy("px", "py").agg(F.sum("qw").alias("nw"))
 
     loc = loc.join(nbr, (loc["x"] == nbr["px"]) & (loc["y"] == nbr["py"]), "left")
     loc = loc.withColumn("core", (F.col("cw") >= min_samples) | (F.coalesce(F.col("nw"), F.lit(0)) >= min_samples))
-    loc = loc.select("x", "y", "w", "sx", "sy", "cx", "cy", "nid", "core").checkpoint(eager=True)
+    loc = materialize(loc.select("x", "y", "w", "sx", "sy", "cx", "cy", "nid", "core"))
     cores = loc.filter("core")
 
     # Links between core cells through sub-cells.

@@ -143,17 +143,15 @@ def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 30) ->
 
 
 def box_stats(df: DataFrame, key: str, col: str) -> DataFrame:
-    """Per group: exact quartiles (linear interpolation), whiskers at the last value within
-    1.5 IQR and the number of values outside them.
+    """Per group: exact quartiles (linear interpolation, see ``exact_quantiles``), whiskers at
+    the last value within 1.5 IQR and the number of values outside them.
 
     A value lies outside the whiskers exactly when it lies outside the fences,
     so whiskers and outliers come from one pass over the rows joined to the
     per-group quartiles.
     """
     vals = df.select(key, F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    q = vals.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
-                              F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select(key, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("mediana"), F.col("q")[2].alias("q3"))
+    q = exact_quantiles(vals, "v", [0.25, 0.5, 0.75], ["q1", "mediana", "q3"], by=[key])
     q = q.withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     # One row per group; adaptive execution broadcasts it when it is small.
@@ -176,11 +174,41 @@ def approx_quantiles(df: DataFrame, key: str, col: str, probs: Sequence[float],
 
 
 def percentile_bounds(df: DataFrame, cols: Sequence[str], lo: float = 0.01, hi: float = 0.99, pad: float = 1.0) -> DataFrame:
-    """Exact lower and upper percentiles per column, padded by ``pad``, for plot limits."""
-    aggs = [F.percentile(F.col(c).cast("double"), F.array(F.lit(lo), F.lit(hi))).alias(f"p{i}") for i, c in enumerate(cols)]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("componente"), F.col(f"p{i}")[0].alias("p01"), F.col(f"p{i}")[1].alias("p99"))
-        for i, c in enumerate(cols)])
-    out = wide.select(F.inline(rows))
+    """Exact lower and upper percentiles per column (linear interpolation), padded by ``pad``, for plot limits."""
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], list(cols), "componente", "v")
+    out = exact_quantiles(long, "v", [lo, hi], ["p01", "p99"], by=["componente"]).select("componente", "p01", "p99")
     return out.withColumn("limite_inf", F.col("p01") - pad).withColumn("limite_sup", F.col("p99") + pad)
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str],
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles per group by linear interpolation at 0-based position (n-1)p.
+
+    No group's values are gathered in one place: the values are sorted across
+    the cluster (a range-partitioned sort splits even a hot group), every
+    value gets its global position, and the two values around each target
+    position are picked with an equi-join on that position. Returns one row
+    per group with ``n`` and one column per name.
+    """
+    from vitrina.operators.rank import global_rank
+
+    by = list(by)
+    vals = df.select(*by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    ranked = global_rank(vals, [*[F.col(b).asc_nulls_first() for b in by], F.col("_v")], "_pos", start=0)
+    groups = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_start"))
+    wanted = [F.struct(F.lit(i).alias("q"), ((F.col("n") - 1) * F.lit(float(p))).alias("pos")) for i, p in enumerate(probs)]
+    targets = groups.select(*by, "n", "_start", F.explode(F.array(*wanted)).alias("t"))
+    targets = targets.select(*by, "n", "_start", F.col("t.q").alias("q"), F.col("t.pos").alias("pos"))
+    ends = targets.select(*by, "n", "q", "pos", F.explode(F.array(
+        F.struct(F.lit(0).alias("lado"), (F.col("_start") + F.floor("pos")).cast("bigint").alias("_pos")),
+        F.struct(F.lit(1).alias("lado"), (F.col("_start") + F.ceil("pos")).cast("bigint").alias("_pos")))).alias("e"))
+    ends = ends.select(*by, "n", "q", "pos", "e.lado", "e._pos")
+    picked = ends.join(ranked.select("_pos", "_v"), "_pos")
+    per_q = picked.groupBy(*by, "n", "q", "pos").agg(
+        F.max(F.when(F.col("lado") == 0, F.col("_v"))).alias("v0"), F.max(F.when(F.col("lado") == 1, F.col("_v"))).alias("v1"))
+    lower, higher = F.floor("pos"), F.ceil("pos")
+    value = F.when(lower == higher, F.col("v0")).otherwise(
+        (higher - F.col("pos")) * F.col("v0") + (F.col("pos") - lower) * F.col("v1"))
+    per_q = per_q.withColumn("valor", value)
+    aggs = [F.max(F.when(F.col("q") == i, F.col("valor"))).alias(nm) for i, nm in enumerate(names)]
+    return per_q.groupBy(*by, "n").agg(*aggs)

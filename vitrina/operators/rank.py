@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.hashing import keyed_fraction, keyed_hash32, TWO_32
+from vitrina.session import materialize
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank: str | None = "rango") -> DataFrame:
@@ -63,7 +64,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rango", sta
     """
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = materialize(sorted_df)
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition of the sorted data.
     offsets = counts.withColumn("_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))

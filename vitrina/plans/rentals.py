@@ -12,7 +12,7 @@ from vitrina.functions import prices as P
 from vitrina.functions import text as X
 from vitrina.operators.clean import By, pick_one
 from vitrina.schemas import AMENITIES, RENTAL_RECORD
-from vitrina.session import work_dir
+from vitrina.session import materialize, work_dir
 from vitrina.sources.sinks import read_csv, replace_collection, write_csv
 from vitrina.sources.tables import read_table
 
@@ -213,7 +213,7 @@ def upsert_consolidated_listings(spark: SparkSession, state_path: str, table_pat
     a Parquet path cannot be overwritten while the same plan reads it.
     """
     state = None if first else spark.read.schema(RENTAL_RECORD).parquet(state_path)
-    merged = merge_listings(state, batch).checkpoint(eager=True)
+    merged = materialize(merge_listings(state, batch))
     replace_collection(merged, state_path)
     replace_collection(publish_from_state(merged), table_path)
     return spark.read.schema(RENTAL_RECORD).parquet(table_path)

@@ -96,3 +96,20 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(path)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and return the checkpointed DataFrame.
+
+    The rows are cached while the checkpoint is written, so the plan is
+    computed once rather than once for the count and again for the write;
+    the cache is released afterwards. The result survives executor loss
+    and has no lineage to recompute.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
