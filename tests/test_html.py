@@ -1,11 +1,9 @@
 """HTML pass on small pages made up for the tests."""
 
-from pyspark.sql import functions as F
-
 from vitrina.functions.html import page_title
 from vitrina.operators.extract import CardProfile, Field, attr_of, extract_blocks, extract_cards, text_of
 from vitrina.operators.htmldom import inner_html, parse
-from vitrina.plans.pages import AVISO, PRODUCTO, next_page_links, rental_tiles
+from vitrina.plans.pages import PRODUCTO, next_page_links, rental_tiles
 
 # A made-up result page: an advert without fields, an entity in a title, an unclosed <p>,
 # a script holding '</p>', and a disabled next link.
