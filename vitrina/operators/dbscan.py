@@ -20,11 +20,13 @@ Plan (grid DBSCAN, after Gan and Tao, SIGMOD 2015):
 4. Core cells are linked when two of their cores are within eps. Each cell is
    split into R x R sub-cells; a pair of non-empty sub-cells whose farthest
    corners are within eps links the cells outright.
-5. Connected components over those certain links. Only sub-cell pairs that
+5. Connected components over those certain links. Sub-cell pairs that
    straddle the eps boundary *and* whose cells are still in different
-   components compare points; inside a dense region every cell is already
-   connected, so no points are compared there. The components are then
-   merged over the verified links.
+   components are refined ``refine`` times (each level splits a sub-cell
+   R x R and links, drops or keeps child pairs by the same distance bounds);
+   only the pairs left at the finest level compare points. Inside a dense
+   region every cell is already connected, so nothing is compared there. The
+   components are then merged over the links found.
 6. Components are found by min-label propagation with pointer jumping;
    every round is checkpointed to the session's checkpoint folder, and the
    job fails if it does not converge in ``max_rounds``.
@@ -82,7 +84,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
 
 def dbscan(df: DataFrame, x: str = "pc1", y: str = "pc2", eps: float = 0.5, min_samples: int = 5,
-           sub: int = 4, max_rounds: int = 200) -> DataFrame:
+           sub: int = 4, refine: int = 2, max_rounds: int = 200) -> DataFrame:
     """Every input row's ``(x, y)`` with ``cluster`` (-1 for noise) and ``es_nucleo``.
 
     Rows with a NULL or NaN coordinate are not points and are left out.
@@ -129,16 +131,38 @@ def dbscan(df: DataFrame, x: str = "pc1", y: str = "pc2", eps: float = 0.5, min_
     nodes = cores.select(F.col("nid").alias("node")).distinct()
     first = connected_components(nodes, sure, max_rounds)
 
-    # Point checks only where the certain links leave two cells in different components.
+    # Boundary pairs whose cells are still in different components: refine, then compare points.
     la, lb = first.select(F.col("node").alias("nid"), F.col("label").alias("la")), \
         first.select(F.col("node").alias("bnid"), F.col("label").alias("lb"))
     unsure = sp.filter((F.col("far2") > eps2) & (F.col("near2") <= eps2)).join(la, "nid").join(lb, "bnid")
-    unsure = unsure.filter(F.col("la") != F.col("lb"))
-    pa = cores.select("nid", "sx", "sy", F.col("x").alias("ax"), F.col("y").alias("ay"))
-    pb = cores.select(F.col("nid").alias("bnid"), F.col("sx").alias("bsx"), F.col("sy").alias("bsy"),
-                      F.col("x").alias("bx"), F.col("y").alias("by"))
+    unsure = unsure.filter(F.col("la") != F.col("lb")).select("nid", "bnid", "la", "lb", "sx", "sy", "bsx", "bsy")
+    found = []
+    size = ss
+    for _ in range(refine):
+        size = size / sub
+        child = cores.select("nid", F.floor(F.col("x") / size).alias("cx_"), F.floor(F.col("y") / size).alias("cy_"))
+        child = child.distinct().withColumn("px", F.floor(F.col("cx_") / sub)).withColumn("py", F.floor(F.col("cy_") / sub))
+        a = child.select("nid", F.col("px").alias("sx"), F.col("py").alias("sy"), F.col("cx_").alias("ax"), F.col("cy_").alias("ay"))
+        b = child.select(F.col("nid").alias("bnid"), F.col("px").alias("bsx"), F.col("py").alias("bsy"),
+                         F.col("cx_").alias("bx"), F.col("cy_").alias("by"))
+        pairs2 = unsure.join(a, ["nid", "sx", "sy"]).join(b, ["bnid", "bsx", "bsy"])
+        di2, dj2 = F.abs(F.col("ax") - F.col("bx")), F.abs(F.col("ay") - F.col("by"))
+        far = ((di2 + 1) * size) ** 2 + ((dj2 + 1) * size) ** 2
+        near = (F.greatest(di2 - 1, F.lit(0)) * size) ** 2 + (F.greatest(dj2 - 1, F.lit(0)) * size) ** 2
+        pairs2 = materialize(pairs2.select("nid", "bnid", "la", "lb", "ax", "ay", "bx", "by",
+                                           far.alias("far2"), near.alias("near2")))
+        found.append(pairs2.filter(F.col("far2") <= eps2).select("la", "lb"))
+        unsure = pairs2.filter((F.col("far2") > eps2) & (F.col("near2") <= eps2)).select(
+            "nid", "bnid", "la", "lb", F.col("ax").alias("sx"), F.col("ay").alias("sy"),
+            F.col("bx").alias("bsx"), F.col("by").alias("bsy"))
+    pa = cores.select("nid", F.floor(F.col("x") / size).alias("sx"), F.floor(F.col("y") / size).alias("sy"),
+                      F.col("x").alias("ax"), F.col("y").alias("ay"))
+    pb = cores.select(F.col("nid").alias("bnid"), F.floor(F.col("x") / size).alias("bsx"),
+                      F.floor(F.col("y") / size).alias("bsy"), F.col("x").alias("bx"), F.col("y").alias("by"))
     checked = unsure.join(pa, ["nid", "sx", "sy"]).join(pb, ["bnid", "bsx", "bsy"])
-    checked = checked.filter(_dist2("ax", "ay", "bx", "by") <= eps2)
+    checked = checked.filter(_dist2("ax", "ay", "bx", "by") <= eps2).select("la", "lb")
+    for f in found:
+        checked = checked.unionByName(f)
     comp_edges = checked.select(F.col("la").alias("src"), F.col("lb").alias("dst")).distinct()
     merged = connected_components(first.select(F.col("label").alias("node")).distinct(), comp_edges, max_rounds)
     labels = first.join(merged.select(F.col("node").alias("label"), F.col("label").alias("final")), "label")
