@@ -135,10 +135,11 @@ def dbscan(df: DataFrame, x: str = "pc1", y: str = "pc2", eps: float = 0.5, min_
     la, lb = first.select(F.col("node").alias("nid"), F.col("label").alias("la")), \
         first.select(F.col("node").alias("bnid"), F.col("label").alias("lb"))
     unsure = sp.filter((F.col("far2") > eps2) & (F.col("near2") <= eps2)).join(la, "nid").join(lb, "bnid")
-    unsure = unsure.filter(F.col("la") != F.col("lb")).select("nid", "bnid", "la", "lb", "sx", "sy", "bsx", "bsy")
+    unsure = materialize(unsure.filter(F.col("la") != F.col("lb")).select("nid", "bnid", "la", "lb", "sx", "sy", "bsx", "bsy"))
     found = []
     size = ss
-    for _ in range(refine):
+    levels = 0 if unsure.isEmpty() else refine
+    for _ in range(levels):
         size = size / sub
         child = cores.select("nid", F.floor(F.col("x") / size).alias("cx_"), F.floor(F.col("y") / size).alias("cy_"))
         child = child.distinct().withColumn("px", F.floor(F.col("cx_") / sub)).withColumn("py", F.floor(F.col("cy_") / sub))
