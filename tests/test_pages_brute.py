@@ -61,3 +61,24 @@ def test_product_card_counts(spark, sf001):
     got = collections.Counter({k: v for k, v in collections.Counter(
         r.page_id for r in pages.run_resolve_product_skus(spark, sf001).collect()).items()})
     assert got == +exp
+
+
+def test_rental_and_ficha_card_counts(spark, sf001):
+    table = pq.read_table(os.path.join(sf001, "listing_pages.parquet")).to_pylist()
+    tiles, fichas = collections.Counter(), collections.Counter()
+    for r in table:
+        low = r["html"].lower()
+        if "captcha" in low or "robot" in low:
+            continue
+        if r["portal_id"] == 1:
+            for block in re.split(r'<div class="aviso[ "]', r["html"])[1:]:
+                t = re.search(r'class="aviso__titulo">(.*?)</h2>', block, re.S)
+                p = re.search(r'class="aviso__precio">(.*?)</p>', block, re.S)
+                if t and p and html.unescape(re.sub("<[^>]*>", "", t.group(1))).strip() and \
+                        html.unescape(re.sub("<[^>]*>", "", p.group(1))).strip():
+                    tiles[r["page_id"]] += 1
+        elif r["portal_id"] == 2:
+            fichas[r["page_id"]] = len(re.findall(r'<article class="ficha"', r["html"]))
+    got_tiles = collections.Counter(row.page_id for row in pages.run_extract_rental_cards(spark, sf001).collect())
+    got_fichas = collections.Counter(row.page_id for row in pages.run_extract_ficha_cards(spark, sf001).collect())
+    assert got_tiles == +tiles and got_fichas == +fichas
