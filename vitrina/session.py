@@ -108,6 +108,7 @@ def materialize(df):
     """
     from pyspark import StorageLevel
 
+    ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)
