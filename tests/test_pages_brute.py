@@ -82,3 +82,41 @@ def test_rental_and_ficha_card_counts(spark, sf001):
     got_tiles = collections.Counter(row.page_id for row in pages.run_extract_rental_cards(spark, sf001).collect())
     got_fichas = collections.Counter(row.page_id for row in pages.run_extract_ficha_cards(spark, sf001).collect())
     assert got_tiles == +tiles and got_fichas == +fichas
+
+
+def test_encoded_links_against_python(spark, sf001):
+    import base64
+    import binascii
+
+    rows = pq.read_table(os.path.join(sf001, "rental_cards.parquet")).to_pylist()
+    exp = {}
+    for r in rows:
+        if r["portal_id"] != 2 or not r["data_listingid"]:
+            continue
+        tok = r["data_clickdestination"]
+        if tok:
+            try:
+                raw = base64.b64decode(tok, validate=True)
+            except (binascii.Error, ValueError):
+                continue
+            link = "https://buscacasa.example" + raw.decode("utf-8", errors="ignore")
+        else:
+            link = "https://buscacasa.example/propiedad_id_" + r["data_listingid"]
+        if "javascript" not in link:
+            exp[r["card_id"]] = link
+    from vitrina.plans import cards
+    got = {r.card_id: r.enlace for r in cards.run_resolve_encoded_links(spark, sf001).collect()}
+    assert got == exp
+
+
+def test_details_by_position_against_python(spark, sf001):
+    rows = pq.read_table(os.path.join(sf001, "rental_cards.parquet")).to_pylist()
+    exp = {}
+    for r in rows:
+        if r["portal_id"] != 1 or r["detalles"] is None:
+            continue
+        items = [html.unescape(re.sub("<[^>]*>", "", x)).strip() for x in r["detalles"]]
+        exp[r["card_id"]] = tuple(items[i] if i < len(items) else "0" for i in range(3))
+    from vitrina.plans import cards
+    got = {r.card_id: (r.dormitorios, r.estacionamientos, r.banos) for r in cards.run_details_by_position(spark, sf001).collect()}
+    assert got == exp
