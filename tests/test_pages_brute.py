@@ -120,3 +120,33 @@ def test_details_by_position_against_python(spark, sf001):
     from vitrina.plans import cards
     got = {r.card_id: (r.dormitorios, r.estacionamientos, r.banos) for r in cards.run_details_by_position(spark, sf001).collect()}
     assert got == exp
+
+
+def test_product_skus_against_regex(spark, sf001):
+    import json
+
+    table = pq.read_table(os.path.join(sf001, "listing_pages.parquet")).to_pylist()
+    exp = {}
+    for r in table:
+        low = r["html"].lower()
+        if not 6 <= r["portal_id"] <= 12 or "captcha" in low or "robot" in low:
+            continue
+        for pos, block in enumerate(re.split(r'<div class="producto"', r["html"])[1:]):
+            head = block.split(">", 1)[0]
+            data = re.search(r'data-product-card-data="([^"]*)"', head)
+            item = re.search(r'data-itemid="([^"]*)"', head)
+            href = re.search(r'<a href="([^"]*)"', block)
+            sku = None
+            if data:
+                try:
+                    v = json.loads(html.unescape(data.group(1))).get("id")
+                    sku = str(v) if v not in (None, "") else None
+                except ValueError:
+                    sku = None
+            if not sku and item and item.group(1):
+                sku = item.group(1)
+            if not sku and href:
+                sku = html.unescape(href.group(1)).rsplit("-", 1)[-1].replace(".html", "") or None
+            exp[(r["page_id"], pos)] = sku or "Sin ID"
+    got = {(row.page_id, row.card_pos): row.sku_id for row in pages.run_resolve_product_skus(spark, sf001).collect()}
+    assert got == exp
