@@ -150,3 +150,46 @@ def test_product_skus_against_regex(spark, sf001):
             exp[(r["page_id"], pos)] = sku or "Sin ID"
     got = {(row.page_id, row.card_pos): row.sku_id for row in pages.run_resolve_product_skus(spark, sf001).collect()}
     assert got == exp
+
+
+def test_pet_product_rows_against_regex(spark, sf001):
+    table = pq.read_table(os.path.join(sf001, "listing_pages.parquet")).to_pylist()
+    portals = {r["portal_id"]: r for r in pq.read_table(os.path.join(sf001, "portals.parquet")).to_pylist()}
+    skus = {(r.page_id, r.card_pos): r.sku_id for r in pages.run_resolve_product_skus(spark, sf001).collect()}
+
+    def text(m):
+        return html.unescape(re.sub("<[^>]*>", "", m)).strip() if m is not None else None
+
+    exp = {}
+    for r in table:
+        low = r["html"].lower()
+        if not 6 <= r["portal_id"] <= 12 or "captcha" in low or "robot" in low:
+            continue
+        for pos, block in enumerate(re.split(r'<div class="producto"', r["html"])[1:]):
+            block = block.split('<div class="producto"')[0]
+            marca = re.search(r'class="producto__marca">(.*?)</span>', block)
+            title = re.search(r'class="producto__titulo">(.*?)</h3>', block, re.S)
+            nombre = None
+            if title:
+                tail = re.split(r"<[^>]*>", title.group(1))[-1]
+                nombre = html.unescape(tail).strip() or None
+            price = re.search(r'class="producto__precio" data-min-price="([^"]*)"', block)
+            price = price.group(1) if price and price.group(1) else None
+            if price is None:
+                pv = re.search(r'class="precio-valor">(.*?)</span>', block)
+                price = text(pv.group(1)) if pv else None
+            pum = re.search(r'class="producto__pum">(.*?)</span>', block)
+            rating = re.search(r'data-rating="([^"]*)"', block)
+            resenas = re.search(r'class="producto__resenas">(.*?)</span>', block)
+            row = dict(
+                sku_id=skus[(r["page_id"], pos)], marca=(text(marca.group(1)) if marca else None) or "S/M",
+                precio_raw=price or "0.0", formato_raw=(nombre or "Sin nombre") + " " + (text(pum.group(1)) if pum else ""),
+                rating=(rating.group(1) if rating else None) or "0",
+                opiniones=text(resenas.group(1)).replace("(", "").replace(")", "").strip() if resenas else "0",
+                tienda=portals[r["portal_id"]]["nombre"], moneda=portals[r["portal_id"]]["moneda"],
+                fecha_captura=r["capturado_en"].strftime("%Y-%m-%d %H:%M:%S"))
+            if row["precio_raw"] != "0.0" and row["sku_id"] != "Sin ID":
+                exp[(r["page_id"], pos)] = row
+    got = {(row.page_id, row.card_pos): {k: v for k, v in row.asDict().items() if k not in ("page_id", "card_pos")}
+           for row in pages.pet_products(pages.listing_pages(spark, sf001), pages.read_table(spark, sf001, "portals")).collect()}
+    assert got == exp
