@@ -193,3 +193,27 @@ def test_pet_product_rows_against_regex(spark, sf001):
     got = {(row.page_id, row.card_pos): {k: v for k, v in row.asDict().items() if k not in ("page_id", "card_pos")}
            for row in pages.pet_products(pages.listing_pages(spark, sf001), pages.read_table(spark, sf001, "portals")).collect()}
     assert got == exp
+
+
+def test_detail_texts_against_regex(spark, sf001):
+    rows = pq.read_table(os.path.join(sf001, "detail_pages.parquet")).to_pylist()
+    exp = collections.Counter()
+    for r in rows:
+        if r["estado_http"] != 200:
+            continue
+        body = r["html"]
+        if r["portal_id"] == 1:
+            blocks = re.findall(r'<div class="acerca__texto">(.*?)</div>', body, re.S)
+        elif r["portal_id"] == 2:
+            main = re.search(r"<main>(.*?)</main>", body, re.S)
+            blocks = re.findall(r"<p[^>]*>(.*?)</p>", main.group(1), re.S) if main else []
+        elif r["portal_id"] == 3:
+            sec = re.search(r'<section class="descripcion">(.*?)</section>', body, re.S)
+            blocks = re.findall(r"<p[^>]*>(.*?)</p>", sec.group(1), re.S) if sec else []
+        else:
+            blocks = []
+        for i, b in enumerate(blocks):
+            exp[(r["enlace"], r["capturado_en"], i, html.unescape(re.sub("<[^>]*>", "", b)).strip())] += 1
+    got = collections.Counter((row.enlace, row.capturado_en, row.pos, row.texto)
+                              for row in pages.run_detail_description_text(spark, sf001).collect())
+    assert got == exp
