@@ -217,3 +217,13 @@ def test_detail_texts_against_regex(spark, sf001):
     got = collections.Counter((row.enlace, row.capturado_en, row.pos, row.texto)
                               for row in pages.run_detail_description_text(spark, sf001).collect())
     assert got == exp
+
+
+def test_page_titles_against_python(spark, sf001):
+    rows = pq.read_table(os.path.join(sf001, "listing_pages.parquet")).to_pylist()
+    exp = {}
+    for r in rows:
+        m = re.search(r"<title[^>]*>(.*?)</title>", r["html"], re.S | re.I)
+        exp[r["page_id"]] = html.unescape(m.group(1)).strip() if m else None
+    got = {row.page_id: row.titulo for row in pages.run_page_titles(spark, sf001).collect()}
+    assert got == exp and all(v for v in exp.values())
