@@ -18,7 +18,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +31,9 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: One cut in so many bytes on average.
 CHUNK_BYTES = 1024
 #: Chunks a worker remembers, and the longest chunk that it remembers.
-REMEMBERED, LONGEST = 16384, 16 * CHUNK_BYTES
+REMEMBERED, LONGEST = 8192, 16 * CHUNK_BYTES
+#: Rows that a worker holds encoded at a time.
+ROWS = 128
 
 _GEAR = np.random.default_rng(20240301).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -141,28 +143,34 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, vocabulary: str | No
     """``docs`` with ``token_ids`` (array of int) and ``decoded`` (the text those tokens give).
 
     NULL texts count as empty and get no tokens. Columns of ``docs`` with these
-    two names are replaced. The vocabulary (about 2 MB) is broadcast.
+    two names are replaced. The vocabulary (about 2 MB) is broadcast. Rows go through
+    the workers ``ROWS`` at a time, whatever the session's batch size.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary or read_vocabulary())
-    result = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType(), False)), T.StructField("decoded", T.StringType())])
+    others = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "decoded")])
+    given = docs.select(*[F.col(f"`{c}`") for c in others.columns], text_bytes(text_col).alias("_utf8"))
+    result = T.StructType([*others.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
 
-    @F.pandas_udf(result)
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(shared.value)
-        for texts in batches:
-            ids = [encoder.encode(t) for t in texts]
-            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i.tolist()) for i in ids]})
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
+                ids = [encoder.encode(t) for t in rows.column(rows.num_columns - 1).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                decoded = pa.array([encoder.decode(i.tolist()) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists, decoded], names=result.names)
 
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "decoded")]
-    return docs.select(*others, tokens(text_bytes(text_col)).alias("_tokens")) \
-        .select(*others, "_tokens.token_ids", "_tokens.decoded")
+    return given.mapInArrow(tokens, result)
 
 
 def run_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the decoded text."""
-    docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = corpus_table(spark, base_dir, "documents")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return encode_and_decode(spark, docs).select(
+    texts = docs.select("doc_id", "text")
+    return encode_and_decode(spark, texts).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
