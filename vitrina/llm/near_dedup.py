@@ -31,6 +31,8 @@ WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND = 24, 4
 HASHES = BANDS * BAND
 STEP, TOLERANCE = 16, 1e-6
+#: Up to so many candidate ids (about 16 bytes each) are broadcast, to leave other texts out of the shuffle.
+BROADCAST_IDS = 4_000_000
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -189,7 +191,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = postings.join(buckets.select("key", "leader"), "key").groupBy("item").agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
     groups = space.keep(groups.join(items, "item"))
     members = deal_blocks(groups.withColumn("leader", F.explode("leaders")), ["leader"], "item")
-    rows = members.join(texts.withColumnRenamed("doc_id", "item"), "item")
+    texts = texts.withColumnRenamed("doc_id", "item")
+    if groups.count() <= BROADCAST_IDS:  # else the join below shuffles all texts
+        texts = texts.join(F.broadcast(groups.select("item").distinct()), "item", "left_semi")
+    rows = members.join(texts, "item")
     found = space.keep(rows.groupBy("leader", "left", "right").applyInPandas(_compare, _FOUND))
     classes = name_classes(space, found)
 
