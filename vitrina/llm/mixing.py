@@ -111,14 +111,14 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     so_far = F.sum("tokens").over(by_source.orderBy(_unit(F.lit(seed), "source", "full", "block"), "block"))
     last = so_far - F.col("tokens") / 2 <= (F.col("passes") - F.col("full")) * F.col("own")
     plan = plan.withColumn("copies", F.col("full") + last.cast("int")).filter("copies > 0")
-    plan = plan.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "weight", "passes", "copies")
+    plan = plan.select(*[F.col(c).alias(f"_mix_{c}") for c in ("source", "block", "weight", "passes", "copies")])
     if blocks.count() <= BROADCAST_ROWS:
         plan = F.broadcast(plan)
-    used = docs.withColumns({"_source": source, "_block": block}).join(plan, ["_source", "_block"])
-    used = used.select("*", F.explode(F.sequence(F.lit(0), F.col("copies").cast("int") - 1)).alias("_pass"))
-    position = (F.col("_pass") + _unit(F.lit(seed), "_source", F.col("_pass").cast("long"), "_block")) / F.col("passes")
-    return used.select(*kept, F.col("_pass").alias("mix_pass"), F.least(position, F.lit(1.0)).alias("mix_position"),
-                       F.col("weight").alias("mix_weight"))
+    used = docs.withColumns({"_mix_source": source, "_mix_block": block}).join(plan, ["_mix_source", "_mix_block"])
+    used = used.select("*", F.explode(F.sequence(F.lit(0), F.col("_mix_copies").cast("int") - 1)).alias("_mix_pass"))
+    position = (F.col("_mix_pass") + _unit(F.lit(seed), "_mix_source", F.col("_mix_pass").cast("long"), "_mix_block")) / F.col("_mix_passes")
+    return used.select(*kept, F.col("_mix_pass").alias("mix_pass"), F.least(position, F.lit(1.0)).alias("mix_position"),
+                       F.col("_mix_weight").alias("mix_weight"))
 
 
 def run_mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -153,5 +153,4 @@ def run_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """``docs`` without the documents whose quality score is below the keeping threshold."""
     model = fit_quality(docs, training_labels(spark, base_dir, 5, 0))
-    names = docs.columns
-    return docs.withColumn("_quality", quality_score(spark, model)).filter(F.col("_quality") >= KEEP_FROM).select(*names)
+    return docs.filter(quality_score(spark, model) >= KEEP_FROM)
