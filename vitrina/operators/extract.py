@@ -104,19 +104,18 @@ def _map_rows(fn: Callable[[dict], list[tuple]], columns: list[str]) -> Callable
     return run
 
 
+PAGE_PARTITIONS_CONF = "spark.vitrina.page.partitions"
+
+
 def spread(pages: DataFrame) -> DataFrame:
-    """Spread a small page table over the cluster before the CPU-heavy parse.
+    """Deal pages to the number of partitions that ``spark.vitrina.page.partitions`` names.
 
-    A table that arrives in fewer partitions than the cluster's default
-    parallelism (a single large file, say) would be parsed by a handful of
-    Python workers; it is repartitioned round-robin first. Inputs that already
-    come in many partitions are left as they are, so their pages are not
-    shuffled.
+    Parsing is heavy on the CPU, and a table stored as one large file arrives in a
+    single partition. Without the setting, pages keep the partitions of their scan
+    and are not shuffled.
     """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
-    return pages
+    wanted = pages.sparkSession.conf.get(PAGE_PARTITIONS_CONF, None)
+    return pages.repartition(int(wanted)) if wanted else pages
 
 
 def extract_cards(pages: DataFrame, profile: CardProfile, keys: Sequence[str] = ("page_id",), html: str = "html") -> DataFrame:

@@ -93,7 +93,8 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     """Equal-width bin counts per column; bin b covers [lo + b*w, lo + (b+1)*w), the last also holds hi.
 
-    Empty bins are reported with 0. A column with no values gives no rows.
+    Empty bins are reported with 0. A column with no values gives no rows;
+    a constant column has all its values in bin 0.
     """
     vals = _long_values(df, cols)
     stats = vals.groupBy("columna").agg(F.min("valor").alias("lo"), F.max("valor").alias("hi"))
@@ -101,9 +102,9 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     # One row per column: bounded by the number of columns asked for.
     located = vals.join(F.broadcast(stats), "columna")
     raw = F.floor((F.col("valor") - F.col("lo")) / F.col("w")).cast("int")
-    b = F.when(F.col("w") == 0, F.lit(0)).otherwise(raw)
-    b = (F.when(F.col("valor") < F.col("lo") + b * F.col("w"), b - 1)
-         .when(F.col("valor") >= F.col("lo") + (b + 1) * F.col("w"), b + 1).otherwise(b))
+    b = (F.when(F.col("w") == 0, F.lit(0))
+         .when(F.col("valor") < F.col("lo") + raw * F.col("w"), raw - 1)
+         .when(F.col("valor") >= F.col("lo") + (raw + 1) * F.col("w"), raw + 1).otherwise(raw))
     b = F.greatest(F.lit(0), F.least(F.lit(bins - 1), b))
     counts = located.withColumn("bin", b).groupBy("columna", "bin").agg(F.count(F.lit(1)).alias("filas"))
     grid = stats.select("columna", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions import prices as P
-from vitrina.functions.html import item_texts
+from vitrina.functions.html import contains_any_lower, decoded_text, item_texts, strip_tags
 from vitrina.functions.links import canonical_link, decode_token, page_url
 from vitrina.operators.clean import By, pick_one, require_fields
 from vitrina.operators.rank import top_n_per_group
@@ -190,19 +190,24 @@ def latest_detail(details: DataFrame) -> DataFrame:
     return pick_one(details, ["enlace"], [By("capturado_en", descending=True)])
 
 
+def says_inactive(html_col: str = "html", status_col: str = "estado_http") -> Column:
+    """Whether a fetched page's text (no tags, entities decoded) says the listing is paused or finished.
+
+    Error pages say nothing about a listing.
+    """
+    page = F.when(F.col(status_col) == 200, strip_tags(html_col))
+    return F.coalesce(contains_any_lower(decoded_text(page), INACTIVE_MARKERS), F.lit(False))
+
+
 def void_inactive_listings(details: DataFrame, portal_id: int = 3) -> DataFrame:
     """Latest detail fetch per link of one portal, flagged when it says the listing is paused or finished.
 
     A flagged listing has its price voided (0.0) by the capture job, so it
     drops out at consolidation.
     """
-    low = F.lower(F.col("html"))
-    inactive = F.lit(False)
-    for m in INACTIVE_MARKERS:
-        inactive = inactive | low.contains(m)
     # The flag is computed per fetch, so the page body never takes part in the shuffle.
     flagged = details.filter(F.col("portal_id") == portal_id).select("enlace", "capturado_en", "estado_http",
-                                                                   inactive.alias("inactiva"))
+                                                                   says_inactive().alias("inactivo"))
     return latest_detail(flagged)
 
 

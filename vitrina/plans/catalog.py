@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions import prices as P
@@ -40,17 +40,14 @@ def load_with_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def publish_items(raw: DataFrame, items_path: str, rejects_path: str) -> tuple[DataFrame, dict]:
     """Append accepted rows to the item table and rejects to their own table; count both.
 
-    Both sides are written from one cached parse, so the captures are read
-    once; the counts come from observations on those writes.
+    Both sides are counted and written from one cached parse, so the captures
+    are read once.
     """
     parsed = parse_items(raw).persist()
     try:
-        g, b = Observation("loaded"), Observation("failed")
-        good = parsed.filter(F.col("valor").isNotNull()).select(*ITEM_COLUMNS).observe(g, F.count(F.lit(1)).alias("n"))
-        bad = parsed.filter(F.col("valor").isNull()).drop("valor").observe(b, F.count(F.lit(1)).alias("n"))
-        wrote_good = append_collection(good, items_path)
-        wrote_bad = append_collection(bad, rejects_path)
-        counts = {"cargados": g.get["n"] if wrote_good else 0, "fallidos": b.get["n"] if wrote_bad else 0}
+        counts = parsed.agg(F.count("valor").alias("cargados"), F.count_if(F.col("valor").isNull()).alias("fallidos")).first().asDict()
+        append_collection(parsed.filter(F.col("valor").isNotNull()).select(*ITEM_COLUMNS), items_path)
+        append_collection(parsed.filter(F.col("valor").isNull()).drop("valor"), rejects_path)
     finally:
         parsed.unpersist()
     log.info("catalogue items: %(cargados)d loaded, %(fallidos)d rejected", counts)

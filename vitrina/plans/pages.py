@@ -11,7 +11,7 @@ from vitrina.functions.html import contains_any_lower, page_title, strip_tags
 from vitrina.functions.links import canonical_link
 from vitrina.operators.clean import By, pick_one, require_fields
 from vitrina.operators.extract import CardProfile, Field, attr_of, extract_blocks, extract_cards, extract_link, first_available, text_of
-from vitrina.plans.cards import INACTIVE_MARKERS, SPEC_FIELDS, pivot_spec_rows, resolve_encoded_links
+from vitrina.plans.cards import SPEC_FIELDS, pivot_spec_rows, resolve_encoded_links, says_inactive
 from vitrina.session import run_id, work_dir
 from vitrina.sources.tables import read_table
 
@@ -325,10 +325,7 @@ def portal_records(cards: DataFrame, details: DataFrame, spec: DataFrame) -> Dat
     c = c.withColumn("ubicacion", X.classify_contains(F.lower(F.trim("ubicacion")), X.CAPTURE_CITY_RULES))
     c = c.filter(F.col("ubicacion").isNotNull())
     c = c.withColumn("precio", P.price_strict("precio_crudo", ["$", ".", ",", "\n"])).filter(F.col("precio") != 0.0)
-    inactive = F.lit(False)
-    for m in INACTIVE_MARKERS:
-        inactive = inactive | F.lower("html").contains(m)
-    latest = latest_fetch(details, extra=(inactive.alias("_inactiva"),))
+    latest = latest_fetch(details, extra=(says_inactive().alias("_inactiva"),))
     state = latest.select("enlace", ((F.col("estado_http") == 200) & ~F.col("_inactiva")).alias("_activa"))
     specs = pivot_spec_rows(spec)
     j = c.join(state, "enlace", "left").join(specs, "enlace", "left")

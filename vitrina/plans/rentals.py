@@ -68,7 +68,7 @@ def consolidate(recs: DataFrame) -> DataFrame:
 def consolidate_listings(frames: Sequence[DataFrame], target: str, expected: Sequence[str] = EXPECTED_TEAMS) -> tuple[DataFrame, int]:
     """The consolidation job: coverage warning, union, dedupe, filter, normalise, overwrite.
 
-    Fails only when every source is empty. Returns the published table and
+    ``expected`` only serves the warning; rows of other teams are published too. Fails only when every source is empty. Returns the published table and
     its row count (observed during the write).
     """
     recs = union_sources(frames)
@@ -86,9 +86,7 @@ def consolidate_listings(frames: Sequence[DataFrame], target: str, expected: Seq
 
 
 def run_consolidate_listings(spark, base_dir):
-    recs = records(spark, base_dir)
-    teams = [recs.filter(F.col("responsable") == t) for t in EXPECTED_TEAMS]
-    out, _ = consolidate_listings(teams, work_dir(spark, "consolidated_listings"))
+    out, _ = consolidate_listings([records(spark, base_dir)], work_dir(spark, "consolidated_listings"))
     return out
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -24,6 +25,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # Stored pages are up to tens of kilobytes: keep Arrow batches to the Python workers small.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        .config("spark.vitrina.page.partitions", "8")
         .config("spark.driver.memory", "16g")
         # Python call-site capture costs several JVM round trips per API call while
         # plans are built; it only enriches error messages.
@@ -38,12 +40,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only when none is set.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
+    Only a local session gets a private folder. On a cluster, ``spark.checkpoint.dir``
+    must name shared storage; without it this raises ``RuntimeError``.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if not conf:
+            if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             conf = tempfile.mkdtemp(prefix="vitrina-ckpt-")
         spark.sparkContext.setCheckpointDir(conf)
         current = spark.sparkContext.getCheckpointDir()
