@@ -31,7 +31,7 @@ WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND = 24, 4
 HASHES = BANDS * BAND
 STEP, TOLERANCE = 16, 1e-6
-#: Up to so many candidate ids (about 16 bytes each) are broadcast, to leave other texts out of the shuffle.
+#: Up to so many ids (about 16 bytes each) are broadcast, to leave texts out of the shuffle.
 BROADCAST_IDS = 4_000_000
 
 _random = np.random.default_rng(11)
@@ -210,6 +210,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the near-duplicates of a document with a smaller id."""
     dropped = near_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
+    if dropped.count() <= BROADCAST_IDS:  # else all documents are shuffled
+        dropped = F.broadcast(dropped)
     return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
 
 
