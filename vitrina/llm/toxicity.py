@@ -131,11 +131,14 @@ def _train(toxic: list[str], clean: list[str], cost: float = 100.0) -> ToxicityM
     share = np.where(y > 0, 0.5 / max(len(toxic), 1), 0.5 / max(len(clean), 1)) * len(y)
     half = LANDMARKS // 2
     pick = [*range(min(half, len(toxic))), *range(len(toxic), len(toxic) + min(half, len(clean)))]
-    marks = np.zeros((BUCKETS, len(pick)), np.float32)
-    for column, (b, w) in enumerate(zip(*subsequences([words[i] for i in pick]))):
-        np.add.at(marks[:, column], b, w)
-    kernel = np.concatenate([np.einsum("nk,nkm->nm", w, marks[b]) for b, w in
-                             (subsequences(words[at:at + 64]) for at in range(0, len(words), 64))]).astype(np.float64)
+    own, share_of = subsequences([words[i] for i in pick])
+    used, at = np.unique(own, return_inverse=True)
+    marks = np.zeros((len(used) + 1, len(pick)), np.float32)  # the last row stands for all buckets that no landmark has
+    np.add.at(marks, (at.reshape(own.shape), np.arange(len(pick))[:, None]), share_of)
+    row = np.full(BUCKETS, len(used), np.int32)
+    row[used] = np.arange(len(used))
+    kernel = np.concatenate([np.einsum("nk,nkm->nm", w, marks[row[b]]) for b, w in
+                             (subsequences(words[at:at + 32]) for at in range(0, len(words), 32))]).astype(np.float64)
     values, axes = np.linalg.eigh(kernel[pick] + kernel[pick].T)
     keep = values > 1e-4 * values.max()
     project = axes[:, keep] / np.sqrt(values[keep] / 2)
@@ -149,7 +152,9 @@ def _train(toxic: list[str], clean: list[str], cost: float = 100.0) -> ToxicityM
         if np.allclose(new, beta, atol=1e-8):
             break
         beta = new
-    return ToxicityModel((marks @ (project @ beta[:-1])).astype(np.float32), float(beta[-1]))
+    table = np.zeros(BUCKETS, np.float32)
+    table[used] = marks[:-1] @ (project @ beta[:-1]).astype(np.float32)
+    return ToxicityModel(table, float(beta[-1]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample: int = SAMPLE,
