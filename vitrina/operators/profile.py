@@ -65,23 +65,18 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
 def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Integer codes per label: most frequent first, ties by label; NULL gets the extra last code.
 
-    Labels are counted with a partial aggregation and numbered by a
-    distributed global rank, so no step holds every label in one task.
+    Labels of all columns are counted in one partial aggregation and numbered by
+    one distributed global rank, so no step holds every label in one task.
     """
     from vitrina.operators.rank import global_rank
-    parts = []
-    for c in cols:
-        counts = df.groupBy(F.col(c).alias("etiqueta")).agg(F.count(F.lit(1)).alias("filas"))
-        known = counts.filter(F.col("etiqueta").isNotNull())
-        ranked = global_rank(known, [F.col("filas").desc(), F.encode("etiqueta", "UTF-8").asc()], "codigo", start=0)
-        ranked = ranked.withColumn("codigo", F.col("codigo").cast("int"))
-        n_known = known.select(F.count(F.lit(1)).cast("int")).scalar()
-        nulls = counts.filter(F.col("etiqueta").isNull()).withColumn("codigo", n_known)
-        parts.append(ranked.unionByName(nulls).withColumn("columna", F.lit(c)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("columna", "etiqueta", "codigo", F.col("filas").cast("bigint"))
+    long = df.select(*cols).unpivot([], list(cols), "columna", "etiqueta")
+    counts = long.groupBy("columna", "etiqueta").agg(F.count(F.lit(1)).alias("filas"))
+    order = [F.col("columna"), F.col("etiqueta").isNull(), F.col("filas").desc(), F.encode("etiqueta", "UTF-8").asc()]
+    ranked = global_rank(counts, order, "_r", start=0)
+    # One row per column asked for.
+    firsts = F.broadcast(ranked.groupBy("columna").agg(F.min("_r").alias("_first")))
+    return ranked.join(firsts, "columna").select(
+        "columna", "etiqueta", (F.col("_r") - F.col("_first")).cast("int").alias("codigo"), F.col("filas").cast("bigint"))
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
