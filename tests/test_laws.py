@@ -14,17 +14,6 @@ def test_consolidation_laws(spark, odd_dir):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, out.collect()), key=str)
 
 
-def test_incremental_merge_equals_consolidation(spark, odd_dir, tmp_path):
-    recs = rentals.records(spark, odd_dir)
-    months = sorted(r[0] for r in recs.select(F.substring("fecha_extraccion", 1, 7)).distinct().collect())
-    out = None
-    for i, m in enumerate(months):
-        batch = recs.filter(F.substring("fecha_extraccion", 1, 7) == m)
-        out = rentals.upsert_consolidated_listings(spark, str(tmp_path / "state"), str(tmp_path / "table"), batch, first=i == 0)
-    full = rentals.consolidated_from(spark, odd_dir)
-    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
-
-
 def test_canonical_links_laws(spark, odd_dir):
     out = cards.run_canonical_links(spark, odd_dir)
     assert out.filter(F.col("enlace_canonico").contains("#") | F.col("enlace_canonico").contains("?")).count() == 0

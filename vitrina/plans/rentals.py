@@ -12,7 +12,7 @@ from vitrina.functions import prices as P
 from vitrina.functions import text as X
 from vitrina.operators.clean import By, pick_one
 from vitrina.schemas import AMENITIES, RENTAL_RECORD
-from vitrina.session import materialize, work_dir
+from vitrina.session import work_dir
 from vitrina.sources.sinks import read_csv, replace_collection, write_csv
 from vitrina.sources.tables import read_table
 
@@ -54,26 +54,32 @@ def run_source_coverage(spark, base_dir):
     return source_coverage(records(spark, base_dir))
 
 
+def latest_copies(recs: DataFrame) -> DataFrame:
+    """One record per link, priced or not: latest copy, then highest price, then team."""
+    return pick_one(recs.select(*RECORD_COLUMNS), ["enlace"], LATEST_COPY)
+
+
 def consolidate(recs: DataFrame) -> DataFrame:
     """One record per link: latest copy, then highest price, then team; then drop unpriced links.
 
     The price filter runs after the choice, so a voided latest copy removes the
     listing instead of letting an older priced copy through.
     """
-    kept = pick_one(recs.select(*RECORD_COLUMNS), ["enlace"], LATEST_COPY)
-    kept = kept.filter(F.col("precio") > PRICE_FLOOR)
+    kept = latest_copies(recs).filter(F.col("precio") > PRICE_FLOOR)
     return kept.withColumn("ubicacion", X.normalize_location("ubicacion")).select(*RECORD_COLUMNS)
 
 
 def consolidate_listings(frames: Sequence[DataFrame], target: str, expected: Sequence[str] = EXPECTED_TEAMS) -> tuple[DataFrame, int]:
     """The consolidation job: coverage warning, union, dedupe, filter, normalise, overwrite.
 
-    ``expected`` only serves the warning; rows of other teams are published too. Fails only when every source is empty. Returns the published table and
-    its row count (observed during the write).
+    ``expected`` only serves the report of rows per team and the warning; rows of
+    other teams are published too. Fails only when every source is empty. Returns
+    the published table and its row count (observed during the write).
     """
     recs = union_sources(frames)
-    coverage = source_coverage(recs, expected).filter("vacio").select("responsable").collect()
-    missing = [r.responsable for r in coverage]
+    coverage = source_coverage(recs, expected).collect()
+    log.info("rental records: %s", ", ".join(f"{r.responsable} {r.filas}" for r in coverage))
+    missing = [r.responsable for r in coverage if r.vacio]
     if missing:
         log.warning("no rental records from: %s", ", ".join(missing))
     if recs.isEmpty():
@@ -182,36 +188,3 @@ def export_csv(listings: DataFrame, path: str) -> DataFrame:
 
 def run_export_rentals_csv(spark, base_dir):
     return export_csv(consolidated_from(spark, base_dir), work_dir(spark, "rentals_csv"))
-
-
-# ---------------------------------------------------------------- incremental upkeep
-
-def merge_listings(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest copy per link over the kept state and a new batch of records.
-
-    The state keeps every link's latest copy, priced or not, so that merging
-    batches one by one gives the same table as consolidating them together.
-    """
-    new = batch.select(*RECORD_COLUMNS)
-    both = new if state is None else state.select(*RECORD_COLUMNS).unionByName(new)
-    return pick_one(both, ["enlace"], LATEST_COPY)
-
-
-def publish_from_state(state: DataFrame) -> DataFrame:
-    """The consolidated view of a merge state: priced links, location normalised."""
-    out = state.filter(F.col("precio") > PRICE_FLOOR)
-    return out.withColumn("ubicacion", X.normalize_location("ubicacion")).select(*RECORD_COLUMNS)
-
-
-def upsert_consolidated_listings(spark: SparkSession, state_path: str, table_path: str, batch: DataFrame,
-                                 first: bool = False) -> DataFrame:
-    """Merge one batch into the kept state and republish the consolidated table.
-
-    The merged state is checkpointed before it replaces the old one, because
-    a Parquet path cannot be overwritten while the same plan reads it.
-    """
-    state = None if first else spark.read.schema(RENTAL_RECORD).parquet(state_path)
-    merged = materialize(merge_listings(state, batch))
-    replace_collection(merged, state_path)
-    replace_collection(publish_from_state(merged), table_path)
-    return spark.read.schema(RENTAL_RECORD).parquet(table_path)
