@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_same
+from vitrina.plans import listings, listings_sql
 from vitrina.plans import cards, cards_sql, catalog, catalog_sql, pages, products, products_sql, rentals, rentals_sql
 
 CASES = {
@@ -36,6 +37,9 @@ CASES = {
     "duplicate_listing_conflicts": (rentals.run_duplicate_listing_conflicts, rentals_sql.DUPLICATE_LISTING_CONFLICTS),
     "amenity_impact_consolidated": (rentals.run_amenity_impact_consolidated, rentals_sql.AMENITY_IMPACT_CONSOLIDATED),
     "rental_price_report": (rentals.run_rental_price_report, rentals_sql.RENTAL_PRICE_REPORT),
+    "listing_price_changes": (listings.run_listing_price_changes, listings_sql.LISTING_PRICE_CHANGES),
+    "listing_value_check": (listings.run_listing_value_check, listings_sql.LISTING_VALUE_CHECK),
+    "attribute_rent_report": (listings.run_attribute_rent_report, listings_sql.ATTRIBUTE_RENT_REPORT),
     "canonical_links": (cards.run_canonical_links, cards_sql.CANONICAL_LINKS),
     "require_fields": (cards.run_require_fields, cards_sql.REQUIRE_FIELDS),
     "rental_price_parsing": (cards.run_rental_price_parsing, cards_sql.RENTAL_PRICE_PARSING),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ def parse_items(raw: DataFrame) -> DataFrame:
     return raw.withColumn("valor", P.price_decimal_point("precio_texto"))
 
 
-def loaded_items(raw: DataFrame) -> DataFrame:
+def loaded_items(raw: DataFrame, columns: Sequence[str] = ITEM_COLUMNS) -> DataFrame:
     """Accepted rows: a plain decimal pound price once '£' and ',' are removed."""
-    return parse_items(raw).filter(F.col("valor").isNotNull()).select(*ITEM_COLUMNS)
+    return parse_items(raw).filter(F.col("valor").isNotNull()).select(*columns)
 
 
 def load_with_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,7 +38,8 @@ def load_with_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def publish_items(raw: DataFrame, items_path: str, rejects_path: str) -> tuple[DataFrame, dict]:
+def publish_items(raw: DataFrame, items_path: str, rejects_path: str,
+                  columns: Sequence[str] = ITEM_COLUMNS) -> tuple[DataFrame, dict]:
     """Append accepted rows to the item table and rejects to their own table; count both.
 
     Both sides are counted and written from one cached parse, so the captures
@@ -46,12 +48,12 @@ def publish_items(raw: DataFrame, items_path: str, rejects_path: str) -> tuple[D
     parsed = parse_items(raw).persist()
     try:
         counts = parsed.agg(F.count("valor").alias("cargados"), F.count_if(F.col("valor").isNull()).alias("fallidos")).first().asDict()
-        append_collection(parsed.filter(F.col("valor").isNotNull()).select(*ITEM_COLUMNS), items_path)
+        append_collection(parsed.filter(F.col("valor").isNotNull()).select(*columns), items_path)
         append_collection(parsed.filter(F.col("valor").isNull()).drop("valor"), rejects_path)
     finally:
         parsed.unpersist()
     log.info("catalogue items: %(cargados)d loaded, %(fallidos)d rejected", counts)
-    return loaded_items(raw), counts
+    return loaded_items(raw, columns), counts
 
 
 def catalog(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import prices as P
 from vitrina.functions import text as X
-from vitrina.functions.html import contains_any_lower, page_title, strip_tags
+from vitrina.functions.html import contains_any_lower, page_title
 from vitrina.functions.links import canonical_link
 from vitrina.operators.clean import By, pick_one, require_fields
 from vitrina.operators.extract import CardProfile, Field, attr_of, extract_blocks, extract_cards, extract_link, first_available, text_of
-from vitrina.plans.cards import SPEC_FIELDS, pivot_spec_rows, resolve_encoded_links, says_inactive
+from vitrina.plans.cards import SPEC_FIELDS, details_by_marker, pivot_spec_rows, resolve_encoded_links, says_inactive
 from vitrina.session import run_id, work_dir
 from vitrina.sources.tables import read_table
 
@@ -234,31 +234,24 @@ def first_block_text(pages: DataFrame, selector: str, keys=("enlace",)) -> DataF
     return blocks.filter(F.col("pos") == 0).select(*keys, "texto")
 
 
-def latest_detail_text(details: DataFrame, selector: str, only_ok: bool = False, parse_failed: bool = False) -> DataFrame:
+def latest_detail_text(details: DataFrame, selector: str, only_ok: bool = False, parse_failed: bool = False,
+                       marker: str = "") -> DataFrame:
     """``(enlace, estado_http, texto)`` of each link's latest fetch.
 
     Fetches are parsed where they sit (a narrow stage); the latest fetch is
     chosen over small columns; the two meet in an equi-join. ``texto`` is NULL
     when the latest fetch has no matching element, or failed and
-    ``parse_failed`` is off.
+    ``parse_failed`` is off. Pages whose markup lacks ``marker`` cannot match and
+    are not parsed.
     """
     latest = latest_fetch(details, only_ok)
     ok = details if parse_failed else details.filter(F.col("estado_http") == 200)
-    ok = ok.select("enlace", "capturado_en", "html")
+    ok = ok.filter(F.col("html").contains(marker)).select("enlace", "capturado_en", "html")
     # Copies of one fetch are identical, so any one of them will do.
     texts = first_block_text(ok, selector, ("enlace", "capturado_en")).dropDuplicates(["enlace", "capturado_en"])
     return latest.join(texts, ["enlace", "capturado_en"], "left").select("enlace", "estado_http", "texto")
 
 
-def _last_item(items: str, marker: str, earlier: list[str]) -> Column:
-    def keep(x):
-        cond = x.contains(marker)
-        for e in earlier:
-            cond = cond & ~x.contains(e)
-        return cond
-    return F.try_element_at(F.filter(F.col(items), keep), F.lit(-1))
-
-
 def aviso_records(cards: DataFrame, details: DataFrame) -> DataFrame:
     """Typed 15-column records of the first portal's tiles joined to their latest detail page.
 
@@ -266,20 +259,17 @@ def aviso_records(cards: DataFrame, details: DataFrame) -> DataFrame:
     description block yield no record.
     """
     valid = require_fields(cards.filter(F.col("portal_id") == 1), ["titulo", "precio_crudo"])
-    desc = latest_detail_text(details, "div.acerca__texto")
+    desc = latest_detail_text(details, "div.acerca__texto", marker="acerca__texto")
     desc = desc.filter((F.col("estado_http") == 200) & F.col("texto").isNotNull()).select("enlace", F.col("texto").alias("_d"))
-    joined = valid.join(desc, "enlace")
+    joined = details_by_marker(valid.join(desc, "enlace"))
     s = X.search_text("titulo", "_d")
-    bed = _last_item("detalles", "#bed", [])
-    bath = _last_item("detalles", "#bath", ["#bed"])
-    park = _last_item("detalles", "#parking", ["#bed", "#bath"])
     flags = {k: X.keyword_flag(s, words).cast("bigint").alias(k) for k, words in X.AVISO_AMENITIES.items()}
     return joined.select(
         "card_id", F.lit("equipo_avisos").alias("responsable"), F.col("fecha_captura").alias("fecha_extraccion"),
         "titulo", "ubicacion", P.price_digits("precio_crudo").alias("precio"),
         P.first_int(s, r"(\d+)\s*(?:m2|mts|metros)").alias("m2"),
-        P.digits_count(strip_tags(bed)).alias("dormitorios"), P.digits_count(strip_tags(bath)).alias("banos"),
-        P.presence_flag(P.digits_count(strip_tags(park))).alias("estacionamiento"),
+        P.digits_count("dormitorios").alias("dormitorios"), P.digits_count("banos").alias("banos"),
+        P.presence_flag(P.digits_count("estacionamiento")).alias("estacionamiento"),
         *flags.values(), "enlace")
 
 
@@ -314,7 +304,8 @@ def ficha_records(cards: DataFrame, details: DataFrame, host: str = FICHA_HOST)
 
 
 def run_build_ficha_records(spark, base_dir):
-    return ficha_records(read_table(spark, base_dir, "rental_cards"), detail_pages(spark, base_dir))
+    recs = ficha_records(read_table(spark, base_dir, "rental_cards"), detail_pages(spark, base_dir))
+    return append_run(recs, work_dir(spark, "records_equipo_fichas"))
 
 
 def portal_records(cards: DataFrame, details: DataFrame, spec: DataFrame) -> DataFrame:
@@ -340,8 +331,9 @@ def portal_records(cards: DataFrame, details: DataFrame, spec: DataFrame) -> Dat
 
 
 def run_build_portal_records(spark, base_dir):
-    return portal_records(read_table(spark, base_dir, "rental_cards"), detail_pages(spark, base_dir),
+    recs = portal_records(read_table(spark, base_dir, "rental_cards"), detail_pages(spark, base_dir),
                           read_table(spark, base_dir, "spec_rows"))
+    return append_run(recs, work_dir(spark, "records_equipos_portal"))
 
 
 def rental_amenity_report(cards: DataFrame, details: DataFrame, lo: float = 150000, hi: float = 1500000) -> DataFrame:
@@ -351,7 +343,7 @@ def rental_amenity_report(cards: DataFrame, details: DataFrame, lo: float = 1500
     description comes from the latest successful detail fetch.
     """
     valid = require_fields(cards.filter(F.col("portal_id") == 1), ["titulo", "precio_crudo"])
-    desc = latest_detail_text(details, "div.acerca__texto", only_ok=True).select("enlace", F.col("texto").alias("_d"))
+    desc = latest_detail_text(details, "div.acerca__texto", only_ok=True, marker="acerca__texto").select("enlace", F.col("texto").alias("_d"))
     j = valid.join(desc, "enlace", "left")
     direccion = F.coalesce(F.trim("ubicacion"), F.lit("Dirección no especificada"))
     descripcion = F.coalesce(F.col("_d"), F.lit("Sin descripción"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions import prices as P
@@ -212,6 +212,42 @@ def normalize_products(raw: DataFrame, rates: dict[str, float] | None = None) ->
     return out.withColumn("precio_por_kilo", per_kilo)
 
 
+def written_number(c) -> F.Column:
+    """The first number of a text; its last mark is decimal when one or two digits follow, other marks group thousands."""
+    run = F.regexp_extract(X.as_col(c), r"([0-9][0-9.,]*)", 1)
+    cents = F.regexp_extract(run, r"[.,]([0-9]{1,2})$", 1)
+    whole = F.translate(F.regexp_replace(run, r"[.,][0-9]{1,2}$", ""), ".,", "")
+    return F.concat(whole, F.lit("."), cents).try_cast("double")
+
+
+def pack_kilos(c) -> F.Column:
+    """Weight of a pack in kilos: the first number with a unit of kg, g or gr, times the units of a multipack."""
+    pattern = r"(?i)(?:([0-9]+)\s*x\s*)?([0-9]+(?:[.,][0-9]+)?)\s*(kg|gr|g)(?![\p{L}\p{N}])"
+    units, number, unit = [F.regexp_extract(X.as_col(c), pattern, i) for i in (1, 2, 3)]
+    kilos = F.translate(number, ",", ".").try_cast("double") / F.when(F.lower(unit) == "kg", 1).otherwise(1000)
+    return kilos * F.coalesce(units.try_cast("double"), F.lit(1.0))
+
+
+def shop_price_comparison(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+    """Mean price per kilo in euros of each diet type and shop, and the shop's place among all.
+
+    The latest capture of a product counts. A text without a weight gives its stated price per kilo instead.
+    """
+    latest = normalize_products(drop_invalid_keys(raw, "sku_id"), rates)
+    price = P.convert_currency(written_number("precio_raw"), F.col("moneda"), rates)
+    stated = written_number(F.regexp_extract("formato_raw", r"([0-9][0-9.,]*)\s*€/kg", 1))
+    rows = latest.select("tienda", X.classify_regex("formato_raw", X.SPECIALTY_RULES, X.DEFAULT_SPECIALTY).alias("especialidad"),
+                         price.alias("precio"), pack_kilos("formato_raw").alias("kilos"), stated.alias("por_kilo"))
+    rows = rows.withColumn("por_kilo", F.when(F.col("kilos").isNull(), F.col("por_kilo")).otherwise(F.try_divide("precio", "kilos")))
+    means = rows.filter("precio > 0 AND por_kilo > 0").groupBy("especialidad", "tienda").agg(
+        F.count(F.lit(1)).alias("productos"), F.avg("por_kilo").alias("precio_kg"))
+    return means.withColumn("puesto", F.rank().over(Window.partitionBy("especialidad").orderBy("precio_kg")))
+
+
+def run_shop_price_comparison(spark, base_dir):
+    return shop_price_comparison(captures(spark, base_dir))
+
+
 def normalized_from(spark, base_dir):
     return normalize_products(captures(spark, base_dir))
 

@@ -26,6 +26,8 @@ LISTING_PAGES = _schema(
     ("page_id", L), ("portal_id", L), ("url", S), ("pagina", I), ("capturado_en", TS), ("html", S),
 )
 
+SEARCH_PAGES = LISTING_PAGES
+
 RENTAL_CARDS = _schema(
     ("card_id", L), ("portal_id", L), ("pagina", I), ("card_pos", I), ("titulo", S),
     ("precio_crudo", S), ("ubicacion", S), ("atributos", S), ("detalles", T.ArrayType(S)),
@@ -68,6 +70,7 @@ CATALOG_ITEMS = _schema(
 TABLES: dict[str, T.StructType] = {
     "portals": PORTALS,
     "listing_pages": LISTING_PAGES,
+    "search_pages": SEARCH_PAGES,
     "rental_cards": RENTAL_CARDS,
     "detail_pages": DETAIL_PAGES,
     "spec_rows": SPEC_ROWS,
