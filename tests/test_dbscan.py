@@ -78,3 +78,5 @@ def test_dense_region_and_near_gap(spark):
     df = spark.createDataFrame(pts, "pc1 double, pc2 double")
     got = sorted(tuple(r) for r in dbscan(df, eps=0.5, min_samples=5).collect())
     assert got == brute(pts, 0.5, 5)
+    refined = dbscan(df, eps=0.5, min_samples=5, pairs_per_point=0, max_levels=3)
+    assert sorted(tuple(r) for r in refined.collect()) == got
