@@ -74,18 +74,18 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*STREAM_COLUMNS)
 
 
-def daily_prices(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def daily_prices(rows: DataFrame, lateness: str = LATENESS, disorder: str = "0 seconds") -> DataFrame:
     """Per shop and capture day: rows, priced rows, mean, minimum and maximum raw price.
 
     A row counts only when its capture time is known and at most ``lateness``
     before its landing time. The watermark on capture time bounds the state to
-    the same limit; with captures landing in order no counted row is ever
-    behind it.
+    the same limit, plus ``disorder``: how much earlier than rows of files already
+    read a new file's rows may have landed. So no counted row is ever behind it.
     """
     counted = rows.filter(F.col("capturado").isNotNull() &
                           (F.col("capturado") >= F.col("cargado_en") - F.expr(f"INTERVAL {lateness}")))
     # Watermarks need a zoned timestamp; in a UTC session the cast keeps the wall-clock day.
-    counted = counted.withColumn("_evento", F.col("capturado").cast("timestamp")).withWatermark("_evento", lateness)
+    counted = counted.withColumn("_evento", F.col("capturado").cast("timestamp")).withWatermark("_evento", f"{lateness} {disorder}")
     agg = counted.groupBy("tienda", F.window("_evento", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("filas"), F.count("precio_raw").alias("con_precio"),
         F.avg("precio_raw").alias("precio_medio"), F.min("precio_raw").alias("precio_min"),
@@ -95,13 +95,13 @@ def daily_prices(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def run_daily_prices(spark: SparkSession, landing: str, changes: str, checkpoint: str,
-                     files_per_batch: int | None = None, available_now: bool = True):
+                     files_per_batch: int | None = None, available_now: bool = True, disorder: str = "0 seconds"):
     """Start the daily summary stream; every batch appends the days it updated to ``changes``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("lote", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(changes, batch_id))
 
     rows = clean_stream_rows(capture_stream(spark, landing, files_per_batch))
-    w = daily_prices(rows).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = daily_prices(rows, disorder=disorder).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
