@@ -2,6 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import types as T
+
+from vitrina.operators.clean import conform, stamp_provenance
+from vitrina.operators.combine import enrich_with_details
 from vitrina.plans.pages import aviso_records, ficha_records, portal_records, rental_amenity_report
 from vitrina.schemas import DETAIL_PAGES, RENTAL_CARDS, SPEC_ROWS
 
@@ -111,3 +115,26 @@ def test_amenity_report_uses_latest_successful_fetch(spark):
     assert out[("gimnasio", "La Serena", 0)] == (2, "$500,000")
     assert out[("quinchos", "Coquimbo", 1)] == (1, "$700,000")
     assert not any(k[1] == "Otras zonas" for k in out)
+
+
+def test_cards_without_a_detail_page(spark):
+    cards = spark.createDataFrame([(1, "a", 9.0), (2, "b", 8.0), (3, "c", 7.0)], "id int, enlace string, precio double")
+    details = spark.createDataFrame([("a", 1, 0, "old"), ("a", 2, 1, "new"), ("b", 1, None, None)], "enlace string, capturado_en int, gym int, texto string")
+    rows = lambda col, **how: [r[col] for r in enrich_with_details(cards, details, **how).orderBy("id").collect()]
+    assert rows("texto") == ["new", None]
+    assert rows("gym", on_missing="keep", flags=["gym"]) == [1, 0, 0]
+    assert rows("precio", on_missing="zero_price") == [9.0, 8.0, 0.0]
+    assert rows("texto", on_missing="default_text", text="texto", default_text="?") == ["new", "?", "?"]
+
+
+def test_conform_casts_renames_and_completes(spark):
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("name", T.StringType()), T.StructField("absent", T.DoubleType())])
+    df = spark.createDataFrame([("12", "x", 1), ("twelve", None, 2)], "n string, title string, extra int")
+    out = conform(df, schema, {"title": "name"})
+    assert out.dtypes == [("n", "bigint"), ("name", "string"), ("absent", "double")]
+    assert [tuple(r) for r in out.collect()] == [(12, "x", None), (None, None, None)]
+
+
+def test_provenance_columns_do_not_depend_on_the_clock(spark):
+    out = stamp_provenance(spark.range(1), "2024-05-01 10:00:00", tienda="Norte", moneda="CLP").first()
+    assert (out.fecha_captura, out.tienda, out.moneda) == ("2024-05-01 10:00:00", "Norte", "CLP")

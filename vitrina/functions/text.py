@@ -61,11 +61,6 @@ def remove_all(c: Column, parts: Iterable[str]) -> Column:
     return c
 
 
-def trim_spaces(c) -> Column:
-    """Strip leading and trailing U+0020 spaces only (other white space is kept)."""
-    return F.trim(as_col(c))
-
-
 @reusable
 def strip_unicode(c) -> Column:
     """Strip leading and trailing Unicode white space, including no-break spaces."""

@@ -144,13 +144,6 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[By]) -> DataFra
     return df.groupBy(*keys).agg(best).select("best.row.*")
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[By] | None = None) -> DataFrame:
-    """One row per key; with no ``order`` the choice is any row (``dropDuplicates``)."""
-    if order is None:
-        return df.dropDuplicates(list(keys))
-    return pick_one(df, keys, order)
-
-
 def stamp_provenance(df: DataFrame, captured_at=None, **tags) -> DataFrame:
     """Add the capture time and constant provenance columns (shop, group, owner, currency...).
 

@@ -98,8 +98,8 @@ def run_details_by_position(spark, base_dir):
     return details_by_position(c)
 
 
-def resolve_encoded_links(df: DataFrame, host: str = FICHA_HOST) -> DataFrame:
-    """Links of the second portal: host + decoded click token, or the id path without one.
+def with_encoded_links(df: DataFrame, host: str = FICHA_HOST) -> DataFrame:
+    """Cards of the second portal with ``enlace``: host + decoded click token, or the id path without one.
 
     Cards with no id, a token that is not strict base64, or a script link are dropped.
     """
@@ -108,11 +108,15 @@ def resolve_encoded_links(df: DataFrame, host: str = FICHA_HOST) -> DataFrame:
     decoded = decode_token(tok)
     enlace = F.when(has_token, F.concat(F.lit(host), decoded)).otherwise(
         F.concat(F.lit(host + "/propiedad_id_"), F.col("data_listingid")))
-    out = df.filter(F.col("data_listingid").isNotNull() & (F.col("data_listingid") != ""))
-    out = out.select("card_id", "data_listingid", enlace.alias("enlace"))
+    out = df.filter(F.col("data_listingid").isNotNull() & (F.col("data_listingid") != "")).withColumn("enlace", enlace)
     return out.filter(F.col("enlace").isNotNull() & ~F.col("enlace").contains("javascript"))
 
 
+def resolve_encoded_links(df: DataFrame, host: str = FICHA_HOST) -> DataFrame:
+    """The listing link of each card of the second portal that has one."""
+    return with_encoded_links(df, host).select("card_id", "data_listingid", "enlace")
+
+
 def run_resolve_encoded_links(spark, base_dir):
     return resolve_encoded_links(cards(spark, base_dir).filter(F.col("portal_id") == 2))
 

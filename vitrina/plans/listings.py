@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import prices as P
 from vitrina.functions import text as X
-from vitrina.operators.clean import price_band, price_floor, require_fields
+from vitrina.operators.clean import conform, price_band, price_floor, require_fields
 from vitrina.operators.profile import exact_quantiles
 from vitrina.plans.cards import ATTRIBUTE_LINE_PATTERNS
 from vitrina.plans.pages import (PORTAL_TEAMS, detail_pages, detail_texts, latest_fetch, run_build_ficha_records,
                                  run_build_portal_records, run_build_rental_records)
 from vitrina.plans.rentals import PRICE_FLOOR, consolidate_listings, consolidated_from, records
+from vitrina.schemas import RENTAL_RECORD
 from vitrina.session import materialize, work_dir
 from vitrina.sources.tables import read_table
 
 
 def run_capture_and_consolidate(spark, base_dir):
     """The main job: build and save every team's records from stored cards and pages, then publish one table."""
-    captured = [build(spark, base_dir).drop("card_id")
+    captured = [conform(build(spark, base_dir), RENTAL_RECORD)
                 for build in (run_build_rental_records, run_build_ficha_records, run_build_portal_records)]
     out, _ = consolidate_listings(captured, work_dir(spark, "consolidated_captures"))
     return out

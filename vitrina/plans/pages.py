@@ -9,9 +9,10 @@ from vitrina.functions import prices as P
 from vitrina.functions import text as X
 from vitrina.functions.html import contains_any_lower, page_title
 from vitrina.functions.links import canonical_link
-from vitrina.operators.clean import By, pick_one, require_fields
+from vitrina.operators.clean import By, fill_missing, keep_values, pick_one, price_band, require_fields, stamp_provenance
+from vitrina.operators.combine import enrich_with_details
 from vitrina.operators.extract import CardProfile, Field, attr_of, extract_blocks, extract_cards, extract_link, first_available, text_of
-from vitrina.plans.cards import SPEC_FIELDS, details_by_marker, pivot_spec_rows, resolve_encoded_links, says_inactive
+from vitrina.plans.cards import SPEC_FIELDS, details_by_marker, pivot_spec_rows, says_inactive, with_encoded_links
 from vitrina.session import run_id, work_dir
 from vitrina.sources.tables import read_table
 
@@ -120,10 +121,8 @@ def rental_tiles(pages: DataFrame) -> DataFrame:
     """
     src = pages.filter((F.col("portal_id") == 1) & ~blocked())
     cards = extract_cards(src, AVISO)
-    cards = require_fields(cards, ["titulo", "precio_crudo"])
-    return cards.select("page_id", "card_pos", "titulo", "precio_crudo",
-                        F.coalesce("ubicacion", F.lit("Sin ubicación")).alias("ubicacion"),
-                        "enlace", "detalles", "descripcion")
+    cards = fill_missing(require_fields(cards, ["titulo", "precio_crudo"]), {"ubicacion": "Sin ubicación"})
+    return cards.select("page_id", "card_pos", "titulo", "precio_crudo", "ubicacion", "enlace", "detalles", "descripcion")
 
 
 def run_extract_rental_cards(spark, base_dir):
@@ -235,21 +234,24 @@ def first_block_text(pages: DataFrame, selector: str, keys=("enlace",)) -> DataF
 
 
 def latest_detail_text(details: DataFrame, selector: str, only_ok: bool = False, parse_failed: bool = False,
-                       marker: str = "") -> DataFrame:
+                       marker: str = "", derived: dict[str, Column] | None = None) -> DataFrame:
     """``(enlace, estado_http, texto)`` of each link's latest fetch.
 
     Fetches are parsed where they sit (a narrow stage); the latest fetch is
     chosen over small columns; the two meet in an equi-join. ``texto`` is NULL
     when the latest fetch has no matching element, or failed and
     ``parse_failed`` is off. Pages whose markup lacks ``marker`` cannot match and
-    are not parsed.
+    are not parsed. Columns ``derived`` from ``texto`` replace it before any
+    shuffle, so that long texts stay where they were parsed.
     """
     latest = latest_fetch(details, only_ok)
     ok = details if parse_failed else details.filter(F.col("estado_http") == 200)
     ok = ok.filter(F.col("html").contains(marker)).select("enlace", "capturado_en", "html")
     # Copies of one fetch are identical, so any one of them will do.
-    texts = first_block_text(ok, selector, ("enlace", "capturado_en")).dropDuplicates(["enlace", "capturado_en"])
-    return latest.join(texts, ["enlace", "capturado_en"], "left").select("enlace", "estado_http", "texto")
+    found = derived or {"texto": F.col("texto")}
+    texts = first_block_text(ok, selector, ("enlace", "capturado_en")).select("enlace", "capturado_en", *[c.alias(n) for n, c in found.items()])
+    texts = texts.dropDuplicates(["enlace", "capturado_en"])
+    return latest.join(texts, ["enlace", "capturado_en"], "left").select("enlace", "estado_http", *found)
 
 
 def aviso_records(cards: DataFrame, details: DataFrame) -> DataFrame:
@@ -261,7 +263,7 @@ def aviso_records(cards: DataFrame, details: DataFrame) -> DataFrame:
     valid = require_fields(cards.filter(F.col("portal_id") == 1), ["titulo", "precio_crudo"])
     desc = latest_detail_text(details, "div.acerca__texto", marker="acerca__texto")
     desc = desc.filter((F.col("estado_http") == 200) & F.col("texto").isNotNull()).select("enlace", F.col("texto").alias("_d"))
-    joined = details_by_marker(valid.join(desc, "enlace"))
+    joined = details_by_marker(enrich_with_details(valid, desc, latest_by=None))
     s = X.search_text("titulo", "_d")
     flags = {k: X.keyword_flag(s, words).cast("bigint").alias(k) for k, words in X.AVISO_AMENITIES.items()}
     return joined.select(
@@ -285,19 +287,18 @@ FICHA_HOST = "https://buscacasa.example"
 
 def ficha_records(cards: DataFrame, details: DataFrame, host: str = FICHA_HOST) -> DataFrame:
     """Typed records of the second portal: decoded links, city, price, card attributes, body amenity flags."""
-    c = cards.filter((F.col("portal_id") == 2) & F.col("data_listingid").isNotNull() & (F.col("data_listingid") != ""))
-    links = resolve_encoded_links(c, host).select("card_id", "enlace")
-    c = c.drop("enlace").join(links, "card_id")
+    c = with_encoded_links(cards.filter(F.col("portal_id") == 2), host)
     t = F.lower(F.col("descripcion"))
     c = c.withColumn("ubicacion", X.classify_contains(t, X.CAPTURE_CITY_RULES)).filter(F.col("ubicacion").isNotNull())
     c = c.withColumn("precio", P.price_strict("precio_crudo", ["$", "/mes", ".", ","])).filter(F.col("precio") != 0.0)
-    body = latest_detail_text(details, "body", parse_failed=True).select("enlace", F.lower("texto").alias("_b"))
-    j = c.join(body, "enlace", "left")
-    flags = [F.coalesce(X.keyword_flag(F.col("_b"), words), F.lit(0)).cast("bigint").alias(k)
-             for k, words in X.FICHA_AMENITIES.items()]
-    out = j.select("card_id", F.lit("equipo_fichas").alias("responsable"), F.col("fecha_captura").alias("fecha_extraccion"),
-                   F.lit("Propiedad en arriendo").alias("titulo"), "ubicacion", "precio",
-                   *[P.first_int(t, p).alias(n) for n, p in FICHA_PATTERNS.items()], *flags, "enlace")
+    named = {k: X.keyword_flag(F.lower("texto"), words).cast("bigint") for k, words in X.FICHA_AMENITIES.items()}
+    # Every link of this portal starts with its host, so pages of other sites need no parsing.
+    own = details.filter(F.col("enlace").startswith(host))
+    body = latest_detail_text(own, "body", parse_failed=True, derived=named).drop("estado_http")
+    j = enrich_with_details(c, body, on_missing="keep", latest_by=None, flags=list(named))
+    j = stamp_provenance(j, responsable="equipo_fichas", titulo="Propiedad en arriendo")
+    out = j.select("card_id", "responsable", F.col("fecha_captura").alias("fecha_extraccion"), "titulo", "ubicacion", "precio",
+                   *[P.first_int(t, p).alias(n) for n, p in FICHA_PATTERNS.items()], *named, "enlace")
     return out.select("card_id", "responsable", "fecha_extraccion", "titulo", "ubicacion", "precio", "m2",
                       "dormitorios", "banos", "estacionamiento", "piscina", "quincho", "terraza", "gimnasio",
                       "lavanderia", "enlace")
@@ -344,13 +345,12 @@ def rental_amenity_report(cards: DataFrame, details: DataFrame, lo: float = 1500
     """
     valid = require_fields(cards.filter(F.col("portal_id") == 1), ["titulo", "precio_crudo"])
     desc = latest_detail_text(details, "div.acerca__texto", only_ok=True, marker="acerca__texto").select("enlace", F.col("texto").alias("_d"))
-    j = valid.join(desc, "enlace", "left")
+    j = enrich_with_details(valid, desc, on_missing="default_text", latest_by=None, text="_d")
     direccion = F.coalesce(F.trim("ubicacion"), F.lit("Dirección no especificada"))
-    descripcion = F.coalesce(F.col("_d"), F.lit("Sin descripción"))
     rows = j.select(P.price_digits("precio_crudo").alias("valor"),
                     X.classify_contains(direccion, X.REPORT_CITY_RULES, X.OTHER_ZONES).alias("ciudad"),
-                    X.search_text("titulo", descripcion).alias("_s"))
-    rows = rows.filter(F.col("valor").between(lo, hi) & F.col("ciudad").isin("La Serena", "Coquimbo"))
+                    X.search_text("titulo", "_d").alias("_s"))
+    rows = keep_values(price_band(rows, "valor", lo, hi), "ciudad", ["La Serena", "Coquimbo"])
     flags = rows.select("valor", "ciudad", *[X.keyword_flag("_s", w).alias(k) for k, w in X.REPORT_AMENITIES.items()])
     long = flags.unpivot(["valor", "ciudad"], list(X.REPORT_AMENITIES), "amenidad", "tiene")
     agg = long.groupBy("amenidad", "ciudad", "tiene").agg(F.count(F.lit(1)).alias("cantidad_propiedades"),

@@ -11,7 +11,7 @@ from vitrina.functions import prices as P
 from vitrina.functions import text as X
 from vitrina.functions.hashing import keyed_fraction, keyed_hash32, TWO_32
 from vitrina.operators import profile
-from vitrina.operators.clean import By, drop_invalid_keys, list_outliers, pick_one, priced, valid_key
+from vitrina.operators.clean import By, drop_invalid_keys, drop_unpriced, list_outliers, pick_one, priced, repair_key, valid_key
 from vitrina.schemas import CLEAN_PRODUCT
 from vitrina.session import work_dir
 from vitrina.sources.sinks import replace_collection
@@ -202,9 +202,8 @@ def normalize_products(raw: DataFrame, rates: dict[str, float] | None = None) ->
     latest = pick_one(raw.filter(F.col("sku_id").isNotNull()), ["sku_id", "tienda"],
                       [By("cargado_en", descending=True), By("fecha_captura", descending=True),
                        By("precio_raw", descending=False, nulls_last=True)])
-    out = latest.filter(priced("precio_raw"))
-    out = out.select(
-        F.col("sku_id").alias("sku_original"), "tienda", F.col("formato_raw").alias("sku_id"), "marca",
+    out = repair_key(drop_unpriced(latest)).select(
+        "sku_original", "tienda", "sku_id", "marca",
         "formato_raw", "precio_raw", "moneda", P.plain_number("precio_raw").alias("precio_num"))
     out = out.withColumn("precio_eur", P.convert_currency("precio_num", "moneda", rates))
     out = out.withColumn("peso_kg", P.weight_kg("formato_raw"))
