@@ -50,9 +50,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages over the documents table; each result is written once to the shared folder."""
+    """All stages over the documents table; each result is written once to the shared folder, in place of the one before."""
     docs = corpus_table(spark, base_dir, "documents")
     space = Workspace(spark, "corpus")
     for _, stage in STAGES:
-        docs = space.keep(stage(spark, docs, base_dir))
+        docs = space.replace(stage(spark, docs, base_dir))
     return docs

@@ -99,6 +99,14 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(900, 906))
 
 
+def test_vectors_are_compared_in_double_precision(spark):
+    # The cosine of the first pair is just below 0.93, that of the second just above.
+    rest = np.sqrt(1 / 0.93**2 - 1)
+    rows = [(1, 0, [1.0, 0.0]), (2, 0, [1.0, float(rest * (1 + 1e-12))]), (3, 1, [1.0, 0.0]), (4, 1, [1.0, float(rest * (1 - 1e-12))])]
+    got = pivot_index.near_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"))
+    assert {r.vec_id: r.n_links for r in got.collect()} == {1: 0, 2: 0, 3: 1, 4: 1}
+
+
 def test_tokens_equal_the_vocabulary_library(spark, docs):
     from tokenizers import Tokenizer
 

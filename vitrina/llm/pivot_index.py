@@ -90,8 +90,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     spark = vectors.sparkSession
     ship_package(spark)
     space = Workspace(spark, "near-vectors")
+    single = dict(vectors.dtypes)[vector_col] == "array<float>"  # others are compared in their full precision
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"),
-                          F.col(vector_col).cast("array<double>").cast("array<float>").alias("vector"))
+                          F.col(vector_col).cast("array<float>" if single else "array<double>").alias("vector"))
     whole = F.coalesce(~F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) & F.exists("vector", lambda v: v != 0), F.lit(False))
     usable = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & whole)
     items = space.keep(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("item"), F.count(F.lit(1)).alias("copies")))

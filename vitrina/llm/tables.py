@@ -37,7 +37,16 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Keep ``df``, then remove the table kept before it (which ``df`` may read)."""
+        kept = self.keep(df)
+        if self.count > 1:
+            self._remove(f"{self.path}/{self.count - 1}")
+        return kept
+
     def close(self) -> None:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        self._remove(self.path)
+
+    def _remove(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
