@@ -23,6 +23,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpoint files go when nothing refers to their rows any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Stored pages are up to tens of kilobytes: keep Arrow batches to the Python workers small.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.vitrina.page.partitions", "8")
