@@ -179,6 +179,16 @@ def test_main_text(spark):
     assert got == {1: "A & B\n\nFirst line, bold.\n\nShort.", 2: "", 3: "", 4: "no markup at all"}
 
 
+@pytest.fixture(scope="module")
+def tree(spark):
+    return page_text.train_tree(spark)
+
+
+@pytest.mark.parametrize("head", ["<head><title>T</title><meta charset=utf-8>", "<head><title>T</title><style>p {}</style><body>", "<title>T</title>", "<head><title>T</title></head><body>"])
+def test_main_text_of_pages_that_leave_out_tags(tree, head):
+    assert page_text.main_text(f"<!doctype html><html>{head}<article><h1>Tides</h1><p>{words(5, 40)}</article>", tree) == f"Tides\n\n{words(5, 40)}"
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1 " * 9000
     rows = [(1, "http://a.example/x y", "same"), (2, None, "same"), (3, "http://b.example", long), (4, "u", None), (5, "u", ""), (None, "u", "alone"), (6, "r", "twice"), (6, "r", "twice")]

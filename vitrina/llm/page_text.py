@@ -67,8 +67,8 @@ LABELLED_BLOCKS = """
   5 1.0  90 0.0   5 1.0  0  0  0
 """
 
-#: Elements that never hold text to read.
-SILENT = {"script", "style", "head", "title", "noscript", "template", "svg", "math", "select", "textarea", "button", "iframe", "object", "canvas", "audio", "video"}
+#: Elements that never hold text to read. A head needs no entry: all that may stand in it is silent or empty, and anything else ends it.
+SILENT = {"script", "style", "title", "noscript", "template", "svg", "math", "select", "textarea", "button", "iframe", "object", "canvas", "audio", "video"}
 #: Elements that stand inside a line of text; all others end a block. ``br`` counts as a blank.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -100,11 +100,13 @@ class _Blocks(HTMLParser):
         self.text, self.linked = [], []
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self.silent = 0
+        if tag in ("head", "body"):
+            return
         if self.silent:
             self.silent += tag == self.silent_tag
             return
-        if tag == "body":
-            return
         if tag in SILENT:
             self.silent, self.silent_tag = 1, tag
             return
@@ -126,8 +128,11 @@ class _Blocks(HTMLParser):
         self.article += tag in ("article", "main")
 
     def handle_endtag(self, tag):
+        if tag == "head":
+            self.silent = 0
+            return
         if self.silent:
-            self.silent -= tag == self.silent_tag or (self.silent_tag == "head" and tag == "html")
+            self.silent -= tag == self.silent_tag
             return
         if tag == "a":
             self.links = 0
