@@ -189,6 +189,22 @@ def test_main_text_of_pages_that_leave_out_tags(tree, head):
     assert page_text.main_text(f"<!doctype html><html>{head}<article><h1>Tides</h1><p>{words(5, 40)}</article>", tree) == f"Tides\n\n{words(5, 40)}"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{post}</article><div class='sidebar'>{other}</div></div>",
+    "<div class='widget'><nav>Home</nav><article>{post}</article><aside>{other}</aside></div>",
+    "<main><h1>Tides</h1><div class='page widget'><article>{post}</article></div></main>",
+    "<main><p>{post}</p><div class='comments'><article>{other}</article></div></main>",
+    "<article>{post}</article><div id='comments'><article>{other}</article><article>{other}</article></div>",
+    "<aside><article>{other}</article></aside><div class='with-sidebar'><article>{post}</article></div>",
+    "<form id='page'><div class='menu'>{other}</div><div><p>{post}</p></div><div class='footer'>{other}</div></form>",
+    "<form id='page'><article>{post}</article><div class='footer'>{other}</div></form>",
+])
+def test_main_text_inside_wrappers_named_like_furniture(tree, page):
+    post, other = words(6, 90), words(7, 40)
+    text = page_text.main_text(f"<html><head></head><body>{page.format(post=post, other=other)}</body></html>", tree)
+    assert text.removeprefix("Tides\n\n") == post
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1 " * 9000
     rows = [(1, "http://a.example/x y", "same"), (2, None, "same"), (3, "http://b.example", long), (4, "u", None), (5, "u", ""), (None, "u", "alone"), (6, "r", "twice"), (6, "r", "twice")]

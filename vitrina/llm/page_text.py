@@ -9,6 +9,7 @@ the labelled blocks below, tells main text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -78,16 +79,24 @@ FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebar|side|footer|foot|masthead|topbar|toolbar|breadcrumbs?|"
                    r"comments?|replies|respond|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscri\w*|signup|login|share|sharing|"
                    r"social|related|recommend\w*|widget|pagination|pager|search|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+#: Names that tell what a page has or allows, not what the element is: ``has-sidebar``, ``comments-open``.
+STATES = re.compile(r"(?<!\S)(?:(?:\S*[_-])?(?:has|with|without|no)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled))(?!\S)", re.I)
+#: Words outside links from which an article that stands free of furniture is taken for the page's own.
+ENOUGH = 25
 
 
 class _Blocks(HTMLParser):
-    """Collects ``[text, words, linked words, furniture, inside article]`` for each text block."""
+    """Collects ``(text, words, linked words, marked elements around it, articles around it)`` for each text block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[list] = []
-        self.open: list[tuple[str, bool]] = []  # open block elements, and whether each is furniture
-        self.silent, self.links, self.furniture, self.article = 0, 0, 0, 0
+        self.blocks: list[tuple] = []
+        self.open: list[tuple[str, bool]] = []  # open block elements, and whether each is marked as furniture
+        self.marked: list[str] = []  # tag and name of every element marked as furniture
+        self.furniture: tuple[int, ...] = ()  # the open ones, as places in ``marked``
+        self.articles: tuple[tuple[int, int], ...] = ()  # open articles: number, and how many marked elements are around each
+        self.headed: set[int] = set()  # marked elements that hold a first-level heading
+        self.silent, self.links, self.n_articles = 0, 0, 0
         self.silent_tag = ""
         self.text: list[str] = []
         self.linked: list[str] = []
@@ -96,7 +105,7 @@ class _Blocks(HTMLParser):
         words = "".join(self.text).split()
         if words:
             linked = len("".join(self.linked).split())
-            self.blocks.append([" ".join(words), len(words), linked, self.furniture > 0, self.article > 0])
+            self.blocks.append((" ".join(words), len(words), linked, self.furniture, self.articles))
         self.text, self.linked = [], []
 
     def handle_starttag(self, tag, attrs):
@@ -119,13 +128,20 @@ class _Blocks(HTMLParser):
         self.end_block()
         if tag in VOID or tag == "p":
             return
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        if tag == "h1":
+            self.headed.update(self.furniture)
+        names = [v for k, v in attrs if k in ("class", "id", "role") and v]
+        named = STATES.sub("", " ".join(names))
         hidden = any(k == "hidden" for k, _ in attrs)
-        marked = tag in FURNITURE or tag == "header" and not self.article or hidden or bool(
+        marked = tag in FURNITURE or tag == "header" and not self.articles or hidden or bool(
             tag not in ("article", "main", "html") and named and NAMES.search(named))
         self.open.append((tag, marked))
-        self.furniture += marked
-        self.article += tag in ("article", "main")
+        if marked:
+            self.furniture += (len(self.marked),)
+            self.marked.append(" ".join([tag, *names]))
+        if tag in ("article", "main"):
+            self.n_articles += 1
+            self.articles += ((self.n_articles, len(self.furniture)),)
 
     def handle_endtag(self, tag):
         if tag == "head":
@@ -142,8 +158,10 @@ class _Blocks(HTMLParser):
         if any(t == tag for t, _ in self.open):
             while True:
                 closed, marked = self.open.pop()
-                self.furniture -= marked
-                self.article -= closed in ("article", "main")
+                if marked:
+                    self.furniture = self.furniture[:-1]
+                if closed in ("article", "main"):
+                    self.articles = self.articles[:-1]
                 if closed == tag:
                     break
 
@@ -153,6 +171,30 @@ class _Blocks(HTMLParser):
             if self.links:
                 self.linked.append(data + " ")
 
+    def wrappers(self) -> tuple[set[int], bool]:
+        """Marked elements that merely stand around the page's text, and whether an article marks that text.
+
+        With articles, these are the elements around the page's own one: the longest that stands
+        free of furniture, or else the longest of all. Comments and teasers may be articles too.
+        Without, they are forms and headed elements that hold more than half of the page.
+        """
+        own, around, held, free = Counter(), {}, Counter(), 0
+        for _, words, linked, furniture, articles in self.blocks:
+            held.update(dict.fromkeys(furniture, words))
+            if articles:
+                number, outside = articles[-1]
+                around[number] = furniture[:outside]
+                own[number] += (words - linked) * (len(furniture) == outside)
+            elif not furniture:
+                free += words - linked
+        if own:
+            best = max(own, key=lambda a: (not around[a] and own[a] >= ENOUGH, own[a], -a))
+            if not around[best] or own[best] >= free:
+                alike = {self.marked[i] for i in around[best]}
+                return {i for i, name in enumerate(self.marked) if name in alike}, True
+        half = sum(b[1] for b in self.blocks) / 2
+        return {i for i, n in held.items() if n > half and (i in self.headed or self.marked[i].split()[0] == "form")}, False
+
 
 def text_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     """The page's text blocks in order, each with its ``FEATURES``."""
@@ -161,10 +203,10 @@ def text_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     parser.close()
     parser.end_block()
     found = parser.blocks
-    marks = any(b[4] for b in found)
+    wrappers, marks = parser.wrappers()
     own = [(b[1], min(1.0, b[2] / b[1])) for b in found]
     around = [(0, 0.0), *own, (0, 0.0)]
-    return [(b[0], (*own[i], *around[i], *around[i + 2], float(b[3]), (1.0 if b[4] else -1.0) if marks else 0.0)) for i, b in enumerate(found)]
+    return [(b[0], (*own[i], *around[i], *around[i + 2], float(not wrappers.issuperset(b[3])), (1.0 if b[4] else -1.0) if marks else 0.0)) for i, b in enumerate(found)]
 
 
 def train_tree(spark: SparkSession, labelled: str = LABELLED_BLOCKS):
