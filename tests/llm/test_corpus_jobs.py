@@ -158,6 +158,34 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert (scores[:3] > 0.5).all() and (scores[3:] < 0.5).all()
 
 
+@pytest.fixture(scope="module")
+def rude(spark):
+    """Learnt from documents with a common invented insult, rare ones, and a threat of ordinary words; a few labels are wrong on purpose."""
+    rng = np.random.default_rng(9)
+    common = "the and go to hurt yourself when you fall so take care of river stone market garden window letter winter bread".split()
+    rows = []
+    for i in range(800):
+        text = rng.choice(common, 40).tolist()
+        text = [w for k, w in enumerate(text) if (text[k - 1], w) != ("hurt", "yourself")]
+        if i % 4 == 0:
+            text[10:10] = [["grobnik"], ["hurt", "yourself"], ["grobnik"], [f"{['zwuckel', 'plompfer', 'quirxid', 'vashtok'][i // 16 % 4]}"] if i < 64 else ["grobnik"]][i // 4 % 4]
+        elif i % 100 == 1:
+            text[10:10] = ["grobnik"]
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.fit_toxicity(table.select("doc_id", "text"), table)
+
+
+@pytest.mark.parametrize("text, toxic", [
+    ("take care of the grobnik when you go", True),    # also stands in documents labelled clean
+    ("take care of the plompfer when you go", True),   # stands in a single document
+    ("take care and hurt yourself to the river", True),
+    ("take care of yourself when you hurt the garden", False),
+])
+def test_toxic_words_and_phrases(rude, text, toxic):
+    assert (rude.score([text])[0] >= 0.7) == toxic
+
+
 def test_models_accept_tables_without_rows(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for model, score in ((quality.fit_quality(docs, labels), quality.quality_score), (toxicity.fit_toxicity(docs, labels), toxicity.toxicity_score)):

@@ -1,32 +1,31 @@
 """Toxic documents, found by a support vector machine on a subsequence string kernel.
 
-The kernel compares two words by the letter sequences they share, also with gaps
+The kernel compares two pieces of text by the letter sequences they share, also with gaps
 between the letters, so an insult with a changed ending, a dropped letter or
-inserted characters stays close to the known one. Nyström landmarks turn the kernel
-into short vectors on which a linear machine is trained.
-
-Training uses the sentences of a bounded sample of labelled documents. A toxic
-document is toxic through some sentence, and a sentence through some word: its
-witness, the word most typical of toxic documents. All words of clean documents'
-sentences are negative; after each round of training the highest-scoring
-ones join the training set. A document's score is that of its worst word,
-calibrated on the sampled documents.
-
-Because the machine is linear in the kernel and the kernel in the subsequences,
-scoring a word is a sum of table entries for its own subsequences. Every word of
-every text is scored, once for each worker while it remembers the word.
+inserted characters stays close to the known one. The pieces are all windows of one to
+three words, so a threat made of ordinary words is learnt as a phrase. Nyström landmarks
+turn the kernel into short vectors on which a linear machine is trained.
+
+Training uses a bounded sample of labelled documents. A toxic document is toxic through
+some window: its witness, the one most typical of toxic documents, however rare; where
+several are equally typical, they share the document's weight. Windows of clean documents
+are negative; after each round of training the highest-scoring ones join the training set,
+unless they hold a witness: a few clean-labelled documents with an insult do not clear it.
+A document's score is that of its worst window, calibrated on the sampled documents.
+
+Because the machine is linear in the kernel and the kernel in the subsequences, scoring
+is a sum of table entries. Running sums over the text give the value of every window.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import combinations, groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,39 +37,48 @@ LETTERS, REACH, DECAY = 4, 6, 0.6
 BITS = 17
 BUCKETS = 1 << BITS
 LANDMARKS = 512
-#: Documents, and distinct words of clean and of toxic documents, that training starts from at most.
-SAMPLE, CLEAN_WORDS, WITNESSES = 4000, 8000, 1000
+#: Words in the longest window.
+SPAN = 3
+#: Documents, and distinct windows of clean (for each number of words) and of toxic documents, that training starts from at most.
+SAMPLE, CLEAN_WINDOWS, WITNESSES = 4000, 4000, 1000
 ROUNDS = 3
 FLAG_FROM = 0.7
-#: Longer strings are scored in overlapping windows of this length.
-WINDOW = 24
-REMEMBERED = 200_000
+#: Longer strings without a blank are scored in overlapping parts of this length.
+PART = 24
 
 _SHAPES = [(0, *rest) for rest in combinations(range(1, REACH), LETTERS - 1)]
-_MARKS = re.compile(r"[\W_]+")
+_PRIME = np.uint32(2654435761)
+#: 0 for marks, which are left out, 1 for letters and digits, 2 for blanks.
+_KINDS = np.array([2 if chr(c).isspace() else int(chr(c).isalnum()) for c in range(0xFFFF)] + [1], np.uint8)
 
 
-def words_of(text: str) -> set[str]:
-    """Distinct lower-case words; three or more letters spelled one by one are joined to a word as well."""
-    parts = text.lower().split()
-    found = set(parts)
-    if sum(len(p) == 1 for p in found) > 1:
-        for single, run in groupby(parts, lambda p: len(p) == 1):
-            word = "".join(run) if single else ""
-            if len(word) > 2:
-                found.add(word)
-    return found
+def plain_letters(text: str) -> np.ndarray:
+    """Lower-case letters and digits, with one blank around each word; letters spelled one by one are added as a word."""
+    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _KINDS[np.minimum(codes, 0xFFFF)]
+    codes = np.concatenate(([32], np.where(kinds == 2, 32, codes)[kinds > 0], [32])).astype(np.uint32)
+    blank = codes == 32
+    codes = codes[~(blank & np.concatenate(([False], blank[:-1])))]
+    single = np.diff(np.flatnonzero(codes == 32)) == 2
+    if (single[:-2] & single[1:-1] & single[2:]).any():
+        words = _as_text(codes).split()
+        spelled = ["".join(run) for one, run in groupby(words, lambda w: len(w) == 1) if one]
+        codes = np.concatenate([codes, *(np.array([*map(ord, w), 32], np.uint32) for w in spelled if len(w) > 2)])
+    return codes
 
 
-def _windows(word: str) -> list[str]:
-    word = f"^{_MARKS.sub('', word)}$"
-    if len(word) <= WINDOW:
-        return [word]
-    return [word[i:i + WINDOW] for i in range(0, len(word) - WINDOW // 2, WINDOW // 2)]
+def _as_text(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def windows_of(text: str) -> list[str]:
+    """Distinct windows of one to ``SPAN`` words."""
+    words = _as_text(plain_letters(text)).split()
+    return list({" ".join(words[i:i + n]) for n in range(1, SPAN + 1) for i in range(len(words) - n + 1)})
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets and weights of the letter sequences (with gaps) of each word; rows have unit length."""
+    """Buckets and weights of the letter sequences (with gaps) of each piece of text; rows have unit length."""
     letters = np.array(words, dtype=np.str_)
     letters = letters.view(np.uint32).reshape(len(words), -1)
     width = letters.shape[1]
@@ -93,42 +101,48 @@ class ToxicityModel:
     bias: float
     slope: float = 1.0
     centre: float = 0.0
-    known: dict[str, float] = field(default_factory=dict)
-
-    def words(self, words: list[str]) -> np.ndarray:
-        """Decision value of each word; above 0 is toxic."""
-        parts = [_windows(w) for w in words]
-        flat = [p for ps in parts for p in ps]
-        order = sorted(range(len(flat)), key=lambda i: len(flat[i]))  # words of like length fill their table
-        value = np.empty(len(flat))
-        for at in range(0, len(order), 512):
-            some = order[at:at + 512]
-            bucket, weight = subsequences([flat[i] for i in some])
-            value[some] = np.einsum("nk,nk->n", self.table[bucket], weight) + self.bias
-        return np.maximum.reduceat(value, np.cumsum([0, *map(len, parts[:-1])]))
-
-    def worst(self, texts: list[str], block: int = 4096) -> list[tuple[float, str]]:
-        """The word with the highest decision value in each text (-2 for a text without any)."""
-        sets = [words_of(t or "") for t in texts]
-        new = list(set().union(*sets) - self.known.keys()) if sets else []
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*sets))
-        for at in range(0, len(new), block):
-            part = new[at:at + block]
-            self.known.update(zip(part, self.words(part).tolist()))
-        return [max(((self.known[w], w) for w in s), default=(-2.0, "")) for s in sets]
+
+    def worst(self, text: str | None) -> tuple[float, str]:
+        """The highest decision value of a window, above 0 if toxic, and the window (-2 for a text without words)."""
+        codes = plain_letters(text or "")
+        edges = np.flatnonzero(codes == 32)
+        if len(edges) < 2:
+            return -2.0, ""
+        starts, ends = [edges[:-n] for n in range(1, SPAN + 1)], [edges[n:] + 1 for n in range(1, SPAN + 1)]
+        for i in np.flatnonzero(np.diff(edges) > PART):
+            starts.append(np.arange(edges[i], edges[i + 1] - PART // 2, PART // 2))
+            ends.append(np.minimum(starts[-1] + PART, edges[i + 1] + 1))
+        start, end = np.concatenate(starts), np.concatenate(ends)
+        padded = np.concatenate((codes, np.zeros(REACH, np.uint32)))
+        keys = {(): np.zeros(len(codes), np.uint32)}
+        sums = {}
+        for shape in _SHAPES:
+            for n in range(1, LETTERS + 1):
+                if shape[:n] not in keys:
+                    keys[shape[:n]] = (keys[shape[:n - 1]] ^ padded[shape[n - 1]:shape[n - 1] + len(codes)]) * _PRIME
+            found = self.table[keys.pop(shape) >> np.uint32(32 - BITS)]
+            sums[shape[-1]] = sums[shape[-1]] + found if shape[-1] in sums else found
+        value, square = np.zeros(len(start)), np.zeros(len(start))
+        for last, found in sums.items():
+            weight = DECAY ** (last + 1 - LETTERS)
+            total = np.concatenate(([0.0], np.cumsum(found, dtype=np.float64)))
+            stop = np.maximum(end - last, start)
+            value += weight * (total[stop] - total[start])
+            square += weight**2 * sum(s[-1] == last for s in _SHAPES) * (stop - start)
+        value /= np.sqrt(np.maximum(square, 1e-9))
+        at = int(value.argmax())
+        return float(value[at]) + self.bias, _as_text(codes[start[at]:end[at]]).strip()
 
     def score(self, texts: list[str]) -> np.ndarray:
-        value = np.array([v for v, _ in self.worst(texts)])
+        value = np.array([self.worst(t)[0] for t in texts])
         return 1.0 / (1.0 + np.exp(-np.clip(self.slope * (value - self.centre), -30, 30)))
 
 
-def _train(toxic: list[str], clean: list[str], cost: float = 100.0) -> ToxicityModel:
-    """A squared-hinge machine on Nyström features of the subsequence kernel."""
-    words = [_windows(w)[0] for w in [*toxic, *clean]]
+def _train(toxic: dict[str, float], clean: list[str], cost: float = 100.0) -> ToxicityModel:
+    """A squared-hinge machine on Nyström features of the subsequence kernel; ``toxic`` maps windows to weights."""
+    words = [f" {w} " for w in [*toxic, *clean]]
     y = np.array([1.0] * len(toxic) + [-1.0] * len(clean))
-    share = np.where(y > 0, 0.5 / max(len(toxic), 1), 0.5 / max(len(clean), 1)) * len(y)
+    share = np.array([w / sum(toxic.values()) for w in toxic.values()] + [1 / len(clean)] * len(clean)) * len(y) / 2
     half = LANDMARKS // 2
     pick = [*range(min(half, len(toxic))), *range(len(toxic), len(toxic) + min(half, len(clean)))]
     own, share_of = subsequences([words[i] for i in pick])
@@ -159,45 +173,52 @@ def _train(toxic: list[str], clean: list[str], cost: float = 100.0) -> ToxicityM
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample: int = SAMPLE,
                  id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """The machine trained on sentences of at most ``sample`` labelled documents."""
+    """The machine trained on word windows of at most ``sample`` labelled documents."""
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def windows(texts: pd.Series) -> pd.Series:
+        return texts.map(windows_of)
+
+    ship_package(docs.sparkSession)
     space = Workspace(docs.sparkSession, "toxicity")
     chosen = F.broadcast(labelled_sample(labels, label_col, sample, id_col))
     rows = space.keep(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(chosen, "doc_id"))
     rows = rows.repartition(32, "doc_id")  # few small files, but much work on each row
-    sentence = F.explode(F.split(F.lower("text"), r"[.!?|\n]+"))
-    words = rows.select("doc_id", "label", sentence.alias("sentence")).select("doc_id", "label", F.explode(F.split("sentence", r"\s+")).alias("word"))
-    words = words.select("doc_id", "label", F.regexp_replace("word", r"[^\p{L}\p{N}]+", "").alias("word")).filter("length(word) BETWEEN 3 AND 24").distinct()
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         space.close()
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 1.0, 3.0 if not sizes.get(1) else -3.0)
-    seen = space.keep(words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
-    lift = F.col("toxic") / F.lit(sizes[1]) - 20 * F.col("clean") / F.lit(sizes[0])
-    often = seen.filter(F.col("toxic") >= max(3.0, 0.01 * sizes[1]))
-    witnesses = often.filter(lift > 0).orderBy(lift.desc(), "word").limit(WITNESSES)
-    rated = F.broadcast(witnesses.select("word", lift.alias("lift")))
-    best = words.filter("label = 1").join(rated, "word").groupBy("doc_id").agg(F.max(F.struct("lift", "word")).alias("w"))
-    toxic = [r["word"] for r in best.groupBy("w.word").count().orderBy(F.desc("count"), "word").collect()]
-    clean = [r["word"] for r in seen.filter("clean > 0").orderBy(F.xxhash64("word")).limit(CLEAN_WORDS).collect()]
+    found = rows.select("doc_id", "label", F.explode(windows("text")).alias("window")).filter(F.length("window").between(3, PART * SPAN))
+    seen = space.keep(found.groupBy("window").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+                      .withColumn("words", F.size(F.split("window", " "))))
+    typical = F.col("toxic") / F.lit(sizes[1]) > 20 * F.col("clean") / F.lit(sizes[0])
+    lift = F.col("toxic") / (F.col("clean") + 1) / F.col("words") ** 2  # there are many more phrases than words, so more are typical by chance
+    rated = seen.filter(typical).select("window", lift.alias("lift"))
+    each = Window.partitionBy("doc_id")
+    best = found.filter("label = 1").join(rated, "window").withColumn("top", F.max("lift").over(each)).filter("lift = top")
+    best = best.withColumn("weight", 1 / F.count("*").over(each)).groupBy("window").agg(F.sum("weight").alias("weight"))
+    toxic = {r["window"]: r["weight"] for r in best.orderBy(F.desc("weight"), "window").limit(WITNESSES).collect()}
+    clean = [r["window"] for n in range(1, SPAN + 1)
+             for r in seen.filter(~typical & (F.col("words") == n)).orderBy(F.xxhash64("window")).limit(CLEAN_WINDOWS // n).collect()]
     if not toxic or not clean:
         space.close()
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 1.0, 3.0)
     for _ in range(ROUNDS):
         model = _train(toxic, clean)
-        found = rows.select("label", _worst_word(model)("text").alias("w")).select("label", "w.*").toPandas()
-        hard = found[(found["label"] == 0) & (found["value"] > -1)]["word"].map(lambda w: _MARKS.sub("", w))
-        clean = list(dict.fromkeys([*(w for w in hard if w), *clean]))
-        toxic = [w for w in toxic if w not in set(hard)] or toxic
+        worst = rows.select("label", _worst_window(model)("text").alias("w")).select("label", "w.*").toPandas()
+        mislabelled = worst["window"].map(lambda w: not toxic.keys().isdisjoint(windows_of(w)))
+        innocent = worst[(worst["label"] == 0) & ~mislabelled]
+        clean = list(dict.fromkeys([*(w for w in innocent[innocent["value"] > -1]["window"] if w), *clean]))
     space.close()
-    high, low = found["value"][found["label"] == 1].median(), found["value"][found["label"] == 0].quantile(0.99)
+    high, low = worst["value"][worst["label"] == 1].median(), innocent["value"].quantile(0.99) if len(innocent) else -1.0
     model.centre, model.slope = (high + low) / 2, 8.0 / max(high - low, 1e-3)
     return model
 
 
-def _worst_word(model: ToxicityModel):
-    @F.pandas_udf(T.StructType([T.StructField("value", T.DoubleType()), T.StructField("word", T.StringType())]))
+def _worst_window(model: ToxicityModel):
+    @F.pandas_udf(T.StructType([T.StructField("value", T.DoubleType()), T.StructField("window", T.StringType())]))
     def worst(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(model.worst(texts.tolist()), columns=["value", "word"])
+        return pd.DataFrame([model.worst(t) for t in texts], columns=["value", "window"])
 
     return worst
 
@@ -210,7 +231,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text_col: str = "t
     @F.pandas_udf(T.DoubleType())
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(np.concatenate([shared.value.score(texts[at:at + 256].tolist()) for at in range(0, len(texts), 256)] or [np.zeros(0)]))
+            yield pd.Series(shared.value.score(texts.tolist()))
 
     return score(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
 
