@@ -158,6 +158,16 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert (scores[:3] > 0.5).all() and (scores[3:] < 0.5).all()
 
 
+def test_quality_knows_keyword_spam_by_its_words(spark):
+    rng = np.random.default_rng(10)
+    # Spam made up for this test: punctuated like the good texts, and with words of the same lengths.
+    good, spam = "river stone market garden window letter winter bread".split(), "cheap pills casino bonus credit lotto viagra winner".split()
+    rows = [(i, " ".join(" ".join(rng.choice(spam if i % 3 == 0 else good, 8)).capitalize() + "." for _ in range(5)), int(i % 3 > 0)) for i in range(450)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(table.select("doc_id", "text"), table.filter("doc_id < 300"))
+    assert table.filter("doc_id >= 300").filter((quality.quality_score(spark, model) >= 0.3).cast("int") != F.col("quality")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def rude(spark):
     """Learnt from documents with a common invented insult, rare ones, and a threat of ordinary words; a few labels are wrong on purpose."""

@@ -1,7 +1,8 @@
 """Document quality by the votes of similar labelled documents.
 
-Every text becomes a small set of style terms: triples of character classes
-(lower case, capital, digit, each mark of punctuation) and repeated words. A
+Every text becomes a vector of hashed terms: all its words, and beside them its style,
+which is triples of character classes (lower case, capital, digit, each mark of
+punctuation) and repeated words. Both halves have the same say. A
 truncated singular value decomposition of the labelled sample gives a latent
 space; a document is compared with all labelled vectors there, and its nearest
 ones vote with their cosine as weight.
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ from vitrina.llm.tables import corpus_table, text_bytes
 from vitrina.session import ship_package
 
 TERMS = 1024
+WORD_TERMS = 2048
 RANK = 48
 NEIGHBOURS = 25
 SAMPLE = 3000
@@ -43,6 +46,7 @@ def _character_classes() -> np.ndarray:
 
 
 _CLASSES = _character_classes()
+_MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 
 def style_terms(data: bytes) -> np.ndarray:
@@ -62,9 +66,16 @@ def style_terms(data: bytes) -> np.ndarray:
     return np.sqrt(out / out.sum())
 
 
+def text_terms(data: bytes) -> np.ndarray:
+    """The style terms, then square roots of the relative frequencies of the text's hashed words."""
+    hashes = np.fromiter(map(crc32, data.lower().translate(None, _MARKS).split()), np.uint32)
+    words = np.bincount(hashes % np.uint32(WORD_TERMS), minlength=WORD_TERMS)
+    return np.concatenate((style_terms(data), np.sqrt(words / max(len(hashes), 1)))).astype(np.float32)
+
+
 @dataclass
 class QualityModel:
-    weights: np.ndarray     # TERMS x rank: term weights times the projection
+    weights: np.ndarray     # terms x rank: term weights times the projection
     vectors: np.ndarray     # labelled latent vectors, unit length
     labels: np.ndarray
     prior: float            # score of a text without any term
@@ -77,7 +88,7 @@ class QualityModel:
         out = np.full(len(texts), self.prior)
         k = min(NEIGHBOURS, len(self.labels))
         for at in range(0, len(texts) if k else 0, block):
-            terms = np.stack([style_terms(t) for t in texts[at:at + block]])
+            terms = np.stack([text_terms(t) for t in texts[at:at + block]])
             cosines = self.latent(terms) @ self.vectors.T
             nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0).astype(np.float64)
@@ -102,16 +113,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
 
     @F.pandas_udf(T.BinaryType())
     def terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: style_terms(t).tobytes())
+        return texts.map(lambda t: text_terms(t).tobytes())
 
     chosen = F.broadcast(labelled_sample(labels, label_col, sample, id_col))
     rows = docs.select(F.col(id_col).alias("doc_id"), text_bytes(text_col).alias("data")).join(chosen, "doc_id")
     found = rows.select("doc_id", "label", terms("data").alias("terms")).orderBy("doc_id", "terms").collect()
     if not found:
-        return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), 0.5)
+        return QualityModel(np.zeros((TERMS + WORD_TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), 0.5)
     x = np.stack([np.frombuffer(r["terms"], np.float32) for r in found])
     y = np.array([r["label"] for r in found], np.float64)
     idf = np.log((1.0 + len(x)) / (1.0 + (x > 0).sum(axis=0))) + 1.0
+    idf[TERMS:] *= np.linalg.norm(x[:, :TERMS] * idf[:TERMS]) / max(np.linalg.norm(x[:, TERMS:] * idf[TERMS:]), 1e-9)
     x = x * idf
     values, axes = np.linalg.eigh((x.T @ x).astype(np.float64))
     axes = axes[:, np.argsort(-values)[:RANK]]
