@@ -123,12 +123,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     x = np.stack([np.frombuffer(r["terms"], np.float32) for r in found])
     y = np.array([r["label"] for r in found], np.float64)
     idf = np.log((1.0 + len(x)) / (1.0 + (x > 0).sum(axis=0))) + 1.0
-    idf[TERMS:] *= np.linalg.norm(x[:, :TERMS] * idf[:TERMS]) / max(np.linalg.norm(x[:, TERMS:] * idf[TERMS:]), 1e-9)
-    x = x * idf
-    values, axes = np.linalg.eigh((x.T @ x).astype(np.float64))
-    axes = axes[:, np.argsort(-values)[:RANK]]
-    model = QualityModel((idf[:, None] * axes).astype(np.float32), np.zeros((0, RANK), np.float32), y, float(y.mean()))
-    model.vectors = model.latent(np.stack([np.frombuffer(r["terms"], np.float32) for r in found])).astype(np.float32)
+    squares = np.einsum("nt,nt->t", x, x) * idf**2
+    idf[TERMS:] *= np.sqrt(squares[:TERMS].sum() / max(squares[TERMS:].sum(), 1e-9))
+    idf = idf.astype(np.float32)[:, None]
+    axes = np.random.default_rng(1).normal(size=(x.shape[1], 2 * RANK)).astype(np.float32)
+    for _ in range(12):  # orthogonal iteration: no matrix of terms by terms, nor a copy of x
+        axes = np.linalg.qr(idf * (x.T @ (x @ (idf * axes))))[0]
+    axes = axes @ np.linalg.svd(x @ (idf * axes), full_matrices=False)[2][:RANK].T
+    model = QualityModel((idf * axes).astype(np.float32), np.zeros((0, RANK), np.float32), y, float(y.mean()))
+    model.vectors = model.latent(x).astype(np.float32)
     return model
 
 
