@@ -17,10 +17,11 @@ Every proposed period is checked on the words themselves, so hashes never decide
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,16 +183,19 @@ def _without_repeats(words: list[bytes], runs: np.ndarray) -> bytes:
     return b" ".join(words)
 
 
-_RUNS = T.StructType([*(T.StructField(n, T.ArrayType(T.LongType())) for n in ("start", "length", "period")), T.StructField("collapsed", T.BinaryType())])
+_RUN = ("start", "length", "period")
 
 
-def _describe(texts: pd.Series) -> pd.DataFrame:
-    rows, group, held = [], [], 0
+def _describe(texts: list[bytes]) -> tuple[pa.Array, pa.Array]:
+    """Runs and collapsed text of each text."""
+    runs, collapsed, group, held = [], [], [], 0
 
     def finish():
         known: dict[bytes, int] = {}
         numbers = [np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words)) for words in group]
-        rows.extend((*runs.T, _without_repeats(words, runs)) for words, runs in zip(group, find_runs(numbers)))
+        for words, found in zip(group, find_runs(numbers)):
+            runs.append(found)
+            collapsed.append(_without_repeats(words, found))
 
     for text in texts:
         words = text.split()  # of bytes, so at the six ASCII blanks only
@@ -200,9 +204,10 @@ def _describe(texts: pd.Series) -> pd.DataFrame:
             group, held = [], 0
         group.append(words)
         held += len(words)
-    if group:
-        finish()
-    return pd.DataFrame(rows, columns=_RUNS.names)
+    finish()
+    rows = np.concatenate([np.zeros((0, 3), np.int64), *runs])
+    found = pa.StructArray.from_arrays([pa.array(c) for c in rows.T], names=_RUN)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, runs)]), pa.int32()), found), pa.array(collapsed, pa.binary())
 
 
 def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,9 +220,15 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     empty table an empty one, and other columns are ignored. Memory grows with the longest text.
     """
     ship_package(docs.sparkSession)
-    described = docs.select(F.col(id_col), F.pandas_udf(_describe, _RUNS)(text_bytes(text_col)).alias("_d"))
-    runs = F.arrays_zip(F.col("_d.start").alias("start"), F.col("_d.length").alias("length"), F.col("_d.period").alias("period"))
-    return described.select(id_col, runs.alias("runs"), F.col("_d.collapsed").cast("string").alias("collapsed"))
+    given = docs.select(F.col(id_col), text_bytes(text_col).alias("_text"))
+    runs = T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in _RUN]))
+    result = T.StructType([given.schema[0], T.StructField("runs", runs), T.StructField("collapsed", T.BinaryType())])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_describe(batch.column(1).to_pylist())], names=result.names)
+
+    return given.mapInArrow(search, result).withColumn("collapsed", F.col("collapsed").cast("string"))
 
 
 def run_digests(docs: DataFrame) -> DataFrame:
