@@ -7,7 +7,7 @@ sources in proportion, so cutting it into equal stretches gives the shards.
 Neither sort gathers a source or the corpus in one task. Places are counted in cells: the rows
 of a source that fall into one range of hashes, or all rows within one range of fractional
 ranks. A cell's rows are ranked by themselves, and the cells before it are added from a table
-with one row for each cell. Cells stay near ``CELL`` rows at every size. Texts are
+with one row for each cell. There is one for every ``CELL`` rows and a few more, so they stay small at every size. Texts are
 read once, for their size and checksum, and take no part in any shuffle.
 """
 
@@ -20,7 +20,8 @@ from vitrina.llm.tables import corpus_table
 from vitrina.session import materialize
 
 SHARDS = 40
-CELL = 100_000
+#: Cells in a small table, and rows for each further one.
+CELLS, CELL = 64, 100_000
 #: Bytes that a row takes beside its text.
 OVERHEAD = 16
 
@@ -46,7 +47,7 @@ def deal_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 13, id_col: s
                        (F.octet_length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     rows = materialize(rows.withColumn("mixed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size", "text_crc32"), 1)))
     n = rows.count()
-    cells = n // cell + 1
+    cells = n // cell + CELLS
     # The upper 31 bits of the hash, cut into equal ranges.
     rows = rows.withColumn("part", F.shiftright(F.shiftright("mixed", 32) * F.lit(cells), 31))
     own = ["source", "unnamed"]
