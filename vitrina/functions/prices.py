@@ -150,3 +150,11 @@ def presence_flag(c) -> Column:
 def format_money(c) -> Column:
     """``$`` plus the value rounded half up to whole units, with comma grouping."""
     return F.concat(F.lit("$"), F.format_number(F.round(as_col(c), 0), 0))
+
+
+CAPTURE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def captured_at(col: str = "fecha_captura") -> Column:
+    """Capture time read as ``yyyy-MM-dd HH:mm:ss``; NULL when unreadable."""
+    return F.try_to_timestamp(F.col(col), F.lit(CAPTURE_FORMAT)).cast("timestamp_ntz")

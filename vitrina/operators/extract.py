@@ -31,12 +31,14 @@ class Field:
     value. ``take`` is ``text`` (decoded, stripped text), ``inner`` (markup as
     in the source), ``@name`` (attribute) or ``last_text`` (the last direct
     text child, stripped). ``many`` returns every match as a list. With
-    ``skip_empty`` an empty value falls through to the next alternative.
+    ``skip_empty`` an empty value falls through to the next alternative. ``within``
+    narrows the search to the container's first match of that selector.
     """
 
     alts: tuple[tuple[str, str], ...]
     many: bool = False
     skip_empty: bool = False
+    within: str = ""
 
 
 def text_of(selector: str, **kw) -> Field:
@@ -67,6 +69,10 @@ def _take(node: Node, how: str, source: str) -> str | None:
 
 
 def read_field(container: Node, spec: Field, source: str):
+    if spec.within:
+        container = container.select_first(compile_selector(spec.within))
+        if container is None:
+            return [] if spec.many else None
     if spec.many:
         out = []
         for sel, how in spec.alts:

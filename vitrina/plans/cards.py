@@ -98,18 +98,20 @@ def run_details_by_position(spark, base_dir):
     return details_by_position(c)
 
 
-def with_encoded_links(df: DataFrame, host: str = FICHA_HOST) -> DataFrame:
-    """Cards of the second portal with ``enlace``: host + decoded click token, or the id path without one.
+def encoded_link(host: str = FICHA_HOST) -> Column:
+    """A second-portal card's link: host + decoded click token, or the id path without a token.
 
-    Cards with no id, a token that is not strict base64, or a script link are dropped.
+    NULL without an id, for a token that is not strict base64, and for script links.
     """
     tok = F.col("data_clickdestination")
-    has_token = tok.isNotNull() & (tok != "")
-    decoded = decode_token(tok)
-    enlace = F.when(has_token, F.concat(F.lit(host), decoded)).otherwise(
-        F.concat(F.lit(host + "/propiedad_id_"), F.col("data_listingid")))
-    out = df.filter(F.col("data_listingid").isNotNull() & (F.col("data_listingid") != "")).withColumn("enlace", enlace)
-    return out.filter(F.col("enlace").isNotNull() & ~F.col("enlace").contains("javascript"))
+    path = F.when(tok.isNotNull() & (tok != ""), decode_token(tok)).otherwise(F.concat(F.lit("/propiedad_id_"), F.col("data_listingid")))
+    link = F.concat(F.lit(host), path)
+    return F.when(F.col("data_listingid").isNotNull() & (F.col("data_listingid") != "") & ~link.contains("javascript"), link)
+
+
+def with_encoded_links(df: DataFrame, host: str = FICHA_HOST) -> DataFrame:
+    """Cards of the second portal that have a link, as ``enlace``."""
+    return df.withColumn("enlace", encoded_link(host)).filter(F.col("enlace").isNotNull())
 
 
 def resolve_encoded_links(df: DataFrame, host: str = FICHA_HOST) -> DataFrame:

@@ -227,18 +227,23 @@ def pack_kilos(c) -> F.Column:
     return kilos * F.coalesce(units.try_cast("double"), F.lit(1.0))
 
 
-def shop_price_comparison(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
-    """Mean price per kilo in euros of each diet type and shop, and the shop's place among all.
+def comparable_products(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+    """``tienda, especialidad, formato_raw, por_kilo``: each product's latest capture with its true price per kilo in euros.
 
-    The latest capture of a product counts. A text without a weight gives its stated price per kilo instead.
+    A text without a weight gives its stated price per kilo instead. Products without either are left out.
     """
     latest = normalize_products(drop_invalid_keys(raw, "sku_id"), rates)
     price = P.convert_currency(written_number("precio_raw"), F.col("moneda"), rates)
     stated = written_number(F.regexp_extract("formato_raw", r"([0-9][0-9.,]*)\s*€/kg", 1))
-    rows = latest.select("tienda", X.classify_regex("formato_raw", X.SPECIALTY_RULES, X.DEFAULT_SPECIALTY).alias("especialidad"),
+    rows = latest.select("tienda", X.classify_regex("formato_raw", X.SPECIALTY_RULES, X.DEFAULT_SPECIALTY).alias("especialidad"), "formato_raw",
                          price.alias("precio"), pack_kilos("formato_raw").alias("kilos"), stated.alias("por_kilo"))
     rows = rows.withColumn("por_kilo", F.when(F.col("kilos").isNull(), F.col("por_kilo")).otherwise(F.try_divide("precio", "kilos")))
-    means = rows.filter("precio > 0 AND por_kilo > 0").groupBy("especialidad", "tienda").agg(
+    return rows.filter("precio > 0 AND por_kilo > 0").select("tienda", "especialidad", "formato_raw", "por_kilo")
+
+
+def shop_price_comparison(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+    """Mean price per kilo in euros of each diet type and shop, and the shop's place among all."""
+    means = comparable_products(raw, rates).groupBy("especialidad", "tienda").agg(
         F.count(F.lit(1)).alias("productos"), F.avg("por_kilo").alias("precio_kg"))
     return means.withColumn("puesto", F.rank().over(Window.partitionBy("especialidad").orderBy("precio_kg")))
 

@@ -28,6 +28,10 @@ LISTING_PAGES = _schema(
 
 SEARCH_PAGES = LISTING_PAGES
 
+MARKET_PAGES = _schema(
+    ("page_id", L), ("portal_id", L), ("busqueda", S), ("url", S), ("pagina", I), ("capturado_en", TS), ("html", S),
+)
+
 RENTAL_CARDS = _schema(
     ("card_id", L), ("portal_id", L), ("pagina", I), ("card_pos", I), ("titulo", S),
     ("precio_crudo", S), ("ubicacion", S), ("atributos", S), ("detalles", T.ArrayType(S)),
@@ -71,6 +75,7 @@ TABLES: dict[str, T.StructType] = {
     "portals": PORTALS,
     "listing_pages": LISTING_PAGES,
     "search_pages": SEARCH_PAGES,
+    "market_pages": MARKET_PAGES,
     "rental_cards": RENTAL_CARDS,
     "detail_pages": DETAIL_PAGES,
     "spec_rows": SPEC_ROWS,

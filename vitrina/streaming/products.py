@@ -9,27 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from vitrina.functions.prices import captured_at
 from vitrina.operators.clean import By, pick_one, valid_key
 from vitrina.plans.products import CLEAN_COLUMNS, clean_columns
 from vitrina.schemas import PRODUCT_CAPTURES
+from vitrina.streaming.versions import VersionedTable, landed, start
 
-CAPTURE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 STREAM_COLUMNS = CLEAN_COLUMNS + ["capturado", "cargado_en"]
 LATENESS = "30 days"
 
 
 def capture_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed capture files as a stream, oldest files first, with the declared schema enforced."""
-    reader = spark.readStream.schema(PRODUCT_CAPTURES).option("latestFirst", "false")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(landing)
-
-
-def captured_at(col: str = "fecha_captura") -> F.Column:
-    """Capture time read as ``yyyy-MM-dd HH:mm:ss``; NULL when unreadable."""
-    return F.try_to_timestamp(F.col(col), F.lit(CAPTURE_FORMAT)).cast("timestamp_ntz")
+    return landed(spark, landing, PRODUCT_CAPTURES, files_per_batch)
 
 
 def clean_stream_rows(raw: DataFrame) -> DataFrame:
@@ -63,10 +57,7 @@ def ingest(spark: SparkSession, landing: str, table: str, quarantine: str, check
         finally:
             batch.unpersist()
 
-    w = capture_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
-    w = w.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return start(capture_stream(spark, landing, files_per_batch), write, checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -94,20 +85,23 @@ def daily_prices(rows: DataFrame, lateness: str = LATENESS, disorder: str = "0 s
                       "precio_medio", "precio_min", "precio_max")
 
 
-def run_daily_prices(spark: SparkSession, landing: str, changes: str, checkpoint: str,
+DAILY = T.StructType([T.StructField("tienda", T.StringType()), T.StructField("dia", T.DateType()), T.StructField("filas", T.LongType()), T.StructField("con_precio", T.LongType()),
+                      *(T.StructField(n, T.DoubleType()) for n in ("precio_medio", "precio_min", "precio_max")), T.StructField("lote", T.LongType())])
+
+
+def run_daily_prices(spark: SparkSession, landing: str, table: str, checkpoint: str,
                      files_per_batch: int | None = None, available_now: bool = True, disorder: str = "0 seconds"):
-    """Start the daily summary stream; every batch appends the days it updated to ``changes``."""
+    """Start the daily summary stream; every batch puts the days that it updated into ``table``."""
+    stored = VersionedTable(spark, table, DAILY)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("lote", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(changes, batch_id))
+        days = stored.read().unionByName(batch.withColumn("lote", F.lit(batch_id).cast("long")))
+        stored.write(pick_one(days, ["tienda", "dia"], [By("lote", descending=True)]), (stored.latest() or 0) + 1)
 
     rows = clean_stream_rows(capture_stream(spark, landing, files_per_batch))
-    w = daily_prices(rows, disorder=disorder).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return start(daily_prices(rows, disorder=disorder), write, checkpoint, available_now, mode="update")
 
 
-def current_daily_prices(spark: SparkSession, changes: str) -> DataFrame:
-    """The daily table as of now: the latest written version of each (shop, day)."""
-    hist = spark.read.parquet(changes)
-    latest = pick_one(hist, ["tienda", "dia"], [By("lote", descending=True)])
-    return latest.select("tienda", "dia", "filas", "con_precio", "precio_medio", "precio_min", "precio_max")
+def current_daily_prices(spark: SparkSession, table: str) -> DataFrame:
+    """The daily table as the last batch stored it."""
+    return VersionedTable(spark, table, DAILY).read().drop("lote")
