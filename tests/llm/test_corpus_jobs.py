@@ -269,3 +269,55 @@ def test_tool_calls(spark):
     assert "arguments: not an object" in by["q"].problem
     assert [(r.call_id, r.problem) for r in got if r.kind == "result"] == [("zz", "no call")]
     assert sum(r.kind == "message" for r in got) == 4
+
+
+def test_tool_calls_of_odd_conversations(spark):
+    # Chat turns made up for this test: no conversation id, an unknown need, a result repeated whole, a long argument.
+    long = "x" * 50_000
+    call = '{"tool_calls": [{"id": "b", "name": "add", "arguments": {"x": "%s"}, "after": ["a"]}, {"id": "a", "name": "add", "arguments": {"x": "1"}, "after": ["gone"]}]}' % long
+    answer = '{"tool_call_id": "a", "content": 1}'
+    rows = [(c, t, role, text) for c in (None, 1) for t, role, text in ((1, "assistant", call), (2, "tool", answer), (2, "tool", answer), (3, "tool", '{"tool_call_id": "b", "content": null}'))]
+    got = tool_calls.link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), {"add": {"x": ("string", True)}}).collect()
+    for conv in (None, 1):
+        own = [r for r in got if r.conv_id == conv]
+        calls = {r.call_id: r for r in own if r.kind == "call"}
+        assert (calls["a"].level, calls["b"].level) == (0, 1) and long in calls["b"].json and calls["b"].problem is None
+        assert calls["a"].problem == "several results; needs an unknown call"
+        assert [(r.call_id, r.problem) for r in own if r.kind == "result"] == [("a", "call already has a result")]
+
+
+@pytest.mark.parametrize("target", [0.3, 0.6, 0.9, 1.05])
+def test_mix_meets_an_entropy_below_and_above_that_of_the_corpus(spark, target):
+    tokens = {"a": 700, "b": 200, "c": 100}  # an entropy of 0.80
+    totals = spark.createDataFrame(list(tokens.items()), "source string, tokens long")
+    exponent, z, _ = mixing.temperature(totals, max_entropy=target, max_repeats=1e9)
+    weights = np.array([(n / 1000) ** exponent for n in tokens.values()]) / z
+    assert weights.sum() == pytest.approx(1) and -(weights * np.log(weights)).sum() == pytest.approx(target, abs=1e-4)
+    assert (exponent > 1) == (target < 0.80)
+
+
+def test_mix_refuses_limits_that_do_not_meet(spark):
+    totals = spark.createDataFrame([("a", 700), ("b", 200), ("c", 100)], "source string, tokens long")
+    for limits in ({"max_entropy": 0.3, "max_repeats": 2.0}, {"max_entropy": -1.0}, {"budget": 5000, "max_repeats": 2.0}):
+        with pytest.raises(ValueError):
+            mixing.temperature(totals, **limits)
+
+
+def test_mix_does_not_depend_on_how_the_block_plan_is_joined(spark, docs, monkeypatch):
+    table = docs.withColumn("mix_pass", F.lit("own"))
+    one = mixing.mix_sources(table)
+    plain = mixing.mix_sources(table, details=False)
+    assert plain.columns == table.columns and plain.filter("mix_pass <> 'own'").count() == 0
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", -1)
+    other = mixing.mix_sources(table)
+    assert sorted(map(str, one.collect())) == sorted(map(str, other.collect())) and one.count() == plain.count()
+
+
+@pytest.mark.parametrize("bits", [6, 9, 26])
+def test_filter_never_misses_a_listed_id(spark, bits):
+    ids = spark.createDataFrame([(i,) for i in range(0, 900, 9)] + [(-5,)], "i long")
+    rows = spark.createDataFrame([(i, "x") for i in range(-20, 900)] + [(None, "x")], "n long, other string")
+    got = linking.probably_listed(rows, "n", ids, bits)
+    assert got.count() == 921 and got.columns == ["n", "other", "_listed"]
+    hits = {r.n for r in got.filter("_listed").collect()}
+    assert hits >= {-5, *range(0, 900, 9)} and (bits < 26 or len(hits) < 105)

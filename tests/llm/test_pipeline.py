@@ -6,8 +6,8 @@ import pytest
 import corpus_pipeline
 from vitrina.llm import bpe, page_text, tool_calls, warc
 
-#: ``digest``, ``item``, ``label``, ``rank`` and ``mix_pass`` are also names of columns that the stages use inside.
-DOCS = "doc_id long, text string, source string, digest string, item long, label string, `rank` int, mix_pass int"
+#: ``digest``, ``item``, ``label``, ``rank``, ``mix_pass`` and ``decoded`` are also names of columns that the stages use inside.
+DOCS = "doc_id long, text string, source string, digest string, item long, label string, `rank` int, mix_pass int, decoded string"
 
 
 def words(seed, n):
@@ -25,16 +25,16 @@ def test_pipeline_keeps_one_of_each_good_document(spark, tmp_path):
     poor = {i: words(i, 60).replace(" ", "### ") for i in range(200, 280)}
     texts = good | poor
     texts |= {300: good[1], 301: good[2] + " changed", 302: None, 303: "", 304: words(9, 40_000)}
-    rows = [(i, t, "web" if i % 3 else None, "d", i % 2, None, 1, 9) for i, t in texts.items()]
+    rows = [(i, t, "web" if i % 3 else None, "d", i % 2, None, 1, 9, "own") for i, t in texts.items()]
     base = table(spark, tmp_path, rows + rows[:1], [(i, int(i < 200), 0) for i in [*good, *poor]])
     out = corpus_pipeline.run(spark, base)
-    assert out.columns == ["doc_id", "text", "source", "digest", "item", "label", "rank", "mix_pass", "token_ids"]
+    assert out.columns == ["doc_id", "text", "source", "digest", "item", "label", "rank", "mix_pass", "decoded", "token_ids"]
     got = out.collect()
     # Of equal texts the largest id stays, of similar ones the smallest.
     assert {r.doc_id for r in got} == set(good) - {1} | {300, 303, 304}
     encoder = bpe.ChunkedEncoder(bpe.read_vocabulary())
     assert all(encoder.decode(r.token_ids) == r.text == texts[r.doc_id] for r in got)
-    assert all((r.digest, r.item, r.label, r["rank"]) == ("d", r.doc_id % 2, None, 1) for r in got)
+    assert all((r.digest, r.item, r.label, r["rank"], r.mix_pass, r.decoded) == ("d", r.doc_id % 2, None, 1, 9, "own") for r in got)
 
 
 def test_pipeline_accepts_tables_without_rows(spark, tmp_path):

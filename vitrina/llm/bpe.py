@@ -139,8 +139,8 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def encode_and_decode(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (array of int) and ``decoded`` (the text those tokens give).
+def encode_and_decode(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, text_col: str = "text", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with ``token_ids`` (array of int) and the column ``decoded`` (the text those tokens give).
 
     NULL texts count as empty and get no tokens. Columns of ``docs`` with these
     two names are replaced. The vocabulary (about 2 MB) is broadcast. Rows go through
@@ -148,9 +148,9 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, vocabulary: str | No
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary or read_vocabulary())
-    others = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "decoded")])
+    others = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", decoded)])
     given = docs.select(*[F.col(f"`{c}`") for c in others.columns], text_bytes(text_col).alias("_utf8"))
-    result = T.StructType([*others.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    result = T.StructType([*others.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField(decoded, T.StringType())])
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(shared.value)
@@ -160,8 +160,8 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, vocabulary: str | No
                 ids = [encoder.encode(t) for t in rows.column(rows.num_columns - 1).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                decoded = pa.array([encoder.decode(i.tolist()) for i in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists, decoded], names=result.names)
+                back = pa.array([encoder.decode(i.tolist()) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists, back], names=result.names)
 
     return given.mapInArrow(tokens, result)
 

@@ -31,6 +31,22 @@ def deal_blocks(members: DataFrame, group: list[str], item: str, block: int = BL
     return dealt.withColumns({"left": F.least("own", "_other"), "right": F.greatest("own", "_other")}).drop("_n", "_k", "_other")
 
 
+def probably_listed(rows: DataFrame, item: str, ids: DataFrame, bits: int = 26) -> DataFrame:
+    """``rows`` with ``_listed``: false for those whose ``item`` is surely not in the single column of ``ids``.
+
+    A filter of 2^``bits`` bits is broadcast, as at most a 64th as many words, however many ids there are. More ids make
+    it less selective, never wrong, so an exact join of the rest must follow.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(1 << bits))
+    bit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+    listed = place(F.col(ids.columns[0]))
+    words = ids.select(F.shiftright(listed, 6).alias("_word"), bit(listed).alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    own = place(F.col(item))
+    found = rows.withColumn("_word", F.shiftright(own, 6)).join(F.broadcast(words), "_word", "left")
+    hit = F.coalesce(F.col("_bits").bitwiseAND(bit(own)) != 0, F.lit(False))
+    return found.withColumn("_listed", hit).drop("_word", "_bits")
+
+
 def smallest_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each position, the smallest id connected with it by the links ``a[i] - b[i]``."""
     label = ids.copy()

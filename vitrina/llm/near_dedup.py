@@ -23,16 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.linking import deal_blocks, name_classes, smallest_linked
+from vitrina.llm.linking import deal_blocks, name_classes, probably_listed, smallest_linked
 from vitrina.llm.tables import Workspace, corpus_table, text_bytes
-from vitrina.session import ship_package
+from vitrina.session import materialize, ship_package
 
 WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND = 24, 4
 HASHES = BANDS * BAND
 STEP, TOLERANCE = 16, 1e-6
-#: Up to so many ids (about 16 bytes each) are broadcast, to leave texts out of the shuffle.
-BROADCAST_IDS = 4_000_000
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -185,15 +183,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     described = space.keep(texts.select("doc_id", describe("data").alias("d")).select("doc_id", "d.digest", "d.keys"))
     usable = described.filter("doc_id IS NOT NULL AND digest IS NOT NULL")
-    items = usable.groupBy("digest").agg(F.min("doc_id").alias("item"), F.count(F.lit(1)).alias("copies"))
-    postings = usable.join(items.select("digest", "item"), "digest").filter("doc_id = item").select("item", F.explode("keys").alias("key"))
+    items = usable.groupBy("digest").agg(F.min("doc_id").alias("item"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"))
+    items = space.keep(items)  # equal shingle sets have equal keys, so any row's will do
+    postings, items = items.select("item", F.explode("keys").alias("key")), items.drop("keys")
     buckets = postings.groupBy("key").agg(F.min("item").alias("leader"), F.max("item").alias("last")).filter("leader < last")
     groups = postings.join(buckets.select("key", "leader"), "key").groupBy("item").agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
     groups = space.keep(groups.join(items, "item"))
     members = deal_blocks(groups.withColumn("leader", F.explode("leaders")), ["leader"], "item")
     texts = texts.withColumnRenamed("doc_id", "item")
-    if groups.count() <= BROADCAST_IDS:  # else the join below shuffles all texts
-        texts = texts.join(F.broadcast(groups.select("item").distinct()), "item", "left_semi")
+    # Most texts have no candidates; they take no part in the shuffle.
+    texts = probably_listed(texts, "item", groups.select("item")).filter("_listed").drop("_listed")
     rows = members.join(texts, "item")
     found = space.keep(rows.groupBy("leader", "left", "right").applyInPandas(_compare, _FOUND))
     classes = name_classes(space, found)
@@ -202,7 +201,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id", F.coalesce("component", "item", "doc_id").alias("class_id"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     result = result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
-    kept = Workspace(spark, "near-dedup-result").keep(result)
+    kept = materialize(result)
     space.close()
     return kept
 
@@ -210,9 +209,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the near-duplicates of a document with a smaller id."""
     dropped = near_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    if dropped.count() <= BROADCAST_IDS:  # else all documents are shuffled
-        dropped = F.broadcast(dropped)
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    marked = probably_listed(docs, id_col, dropped)
+    # Only documents that may be among the dropped ones are shuffled, to make sure.
+    unsure = marked.filter("_listed").join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return marked.filter("NOT _listed").unionByName(unsure).drop("_listed")
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
