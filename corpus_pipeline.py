@@ -32,12 +32,12 @@ def unlike_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Every document at least once, small sources up to twice, so that the sources near their target weights."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.mix_sources(docs, details=False)
 
 
 def document_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document with its token ids."""
-    return bpe.encode_and_decode(spark, docs).drop("decoded")
+    return bpe.encode_and_decode(spark, docs, decoded="_decoded").drop("_decoded")
 
 
 STAGES = [
