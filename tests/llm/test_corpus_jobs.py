@@ -321,3 +321,28 @@ def test_filter_never_misses_a_listed_id(spark, bits):
     assert got.count() == 921 and got.columns == ["n", "other", "_listed"]
     hits = {r.n for r in got.filter("_listed").collect()}
     assert hits >= {-5, *range(0, 900, 9)} and (bits < 26 or len(hits) < 105)
+
+
+def test_toxic_texts_without_blanks(spark):
+    # Texts in a made-up script that separates no words; the insults are five letters long.
+    rng = np.random.default_rng(1)
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    insults = ["".join(rng.choice(letters, 5)) for _ in range(3)]
+    rows = [(i, "".join(rng.choice(letters, 90)) + (insults[i // 4 % 3] if i % 4 == 0 else "") + "".join(rng.choice(letters, 90)), int(i % 4 == 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.filter("doc_id < 450"))
+    wrong = table.filter("doc_id >= 450").filter((toxicity.toxicity_score(spark, model) >= 0.7).cast("int") != F.col("toxic"))
+    assert wrong.count() <= 3
+
+
+def test_every_toxic_sample_document_keeps_a_witness(spark, monkeypatch):
+    # 1,200 toxic documents with an invented insult each: far more than a fixed list of witnesses would hold.
+    rng = np.random.default_rng(2)
+    common = "river stone market garden window letter winter bread".split()
+    word = lambda i: "".join("bcdfghjklmnp"[int(d, 12)] + "aeiou"[int(d, 12) % 5] for d in np.base_repr(i + 2000, 12))
+    rows = [(i, " ".join(rng.choice(common, 12)) + (f" {word(i)}" if i % 2 else ""), i % 2) for i in range(2400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen, train = [], toxicity._train
+    monkeypatch.setattr(toxicity, "_train", lambda toxic, clean, **k: seen.append(toxic) or train(toxic, clean, **k))
+    toxicity.fit_toxicity(table.select("doc_id", "text"), table)
+    assert all(word(i) in seen[0] for i in range(1, 2400, 2))

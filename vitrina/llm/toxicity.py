@@ -39,12 +39,15 @@ BUCKETS = 1 << BITS
 LANDMARKS = 512
 #: Words in the longest window.
 SPAN = 3
-#: Documents, and distinct windows of clean (for each number of words) and of toxic documents, that training starts from at most.
-SAMPLE, CLEAN_WINDOWS, WITNESSES = 4000, 4000, 1000
+#: Labelled documents in the sample at most, distinct windows of the clean ones (for each number of words) that
+#: training starts from, and witnesses of one toxic document, where very many windows are equally typical.
+SAMPLE, CLEAN_WINDOWS, WITNESSES = 4000, 4000, 16
 ROUNDS = 3
 FLAG_FROM = 0.7
-#: Longer strings without a blank are scored in overlapping parts of this length.
-PART = 24
+#: Longer strings without a blank are scored in overlapping parts of this length, and in all pieces of so many letters.
+PART, PIECES = 24, (4, 6)
+#: Stands before a piece from within a string, which has no blanks around it.
+INSIDE = "~"
 
 _SHAPES = [(0, *rest) for rest in combinations(range(1, REACH), LETTERS - 1)]
 _PRIME = np.uint32(2654435761)
@@ -72,9 +75,10 @@ def _as_text(codes: np.ndarray) -> str:
 
 
 def windows_of(text: str) -> list[str]:
-    """Distinct windows of one to ``SPAN`` words."""
+    """Distinct windows of one to ``SPAN`` words; of strings too long for a word, as in scripts without blanks, all pieces."""
     words = _as_text(plain_letters(text)).split()
-    return list({" ".join(words[i:i + n]) for n in range(1, SPAN + 1) for i in range(len(words) - n + 1)})
+    found = {" ".join(words[i:i + n]) for n in range(1, SPAN + 1) for i in range(len(words) - n + 1) if max(map(len, words[i:i + n])) <= PART}
+    return list(found | {INSIDE + w[i:i + n] for w in words if len(w) > PART for n in PIECES for i in range(len(w) - n + 1)})
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +116,9 @@ class ToxicityModel:
         for i in np.flatnonzero(np.diff(edges) > PART):
             starts.append(np.arange(edges[i], edges[i + 1] - PART // 2, PART // 2))
             ends.append(np.minimum(starts[-1] + PART, edges[i + 1] + 1))
+            for size in PIECES:
+                starts.append(np.arange(edges[i] + 1, edges[i + 1] - size + 1))
+                ends.append(starts[-1] + size)
         start, end = np.concatenate(starts), np.concatenate(ends)
         padded = np.concatenate((codes, np.zeros(REACH, np.uint32)))
         keys = {(): np.zeros(len(codes), np.uint32)}
@@ -131,7 +138,8 @@ class ToxicityModel:
             square += weight**2 * sum(s[-1] == last for s in _SHAPES) * (stop - start)
         value /= np.sqrt(np.maximum(square, 1e-9))
         at = int(value.argmax())
-        return float(value[at]) + self.bias, _as_text(codes[start[at]:end[at]]).strip()
+        inside = "" if codes[start[at]] == 32 else INSIDE
+        return float(value[at]) + self.bias, inside + _as_text(codes[start[at]:end[at]]).strip()
 
     def score(self, texts: list[str]) -> np.ndarray:
         value = np.array([self.worst(t)[0] for t in texts])
@@ -140,7 +148,7 @@ class ToxicityModel:
 
 def _train(toxic: dict[str, float], clean: list[str], cost: float = 100.0) -> ToxicityModel:
     """A squared-hinge machine on Nyström features of the subsequence kernel; ``toxic`` maps windows to weights."""
-    words = [f" {w} " for w in [*toxic, *clean]]
+    words = [w[1:] if w[0] == INSIDE else f" {w} " for w in [*toxic, *clean]]
     y = np.array([1.0] * len(toxic) + [-1.0] * len(clean))
     share = np.array([w / sum(toxic.values()) for w in toxic.values()] + [1 / len(clean)] * len(clean)) * len(y) / 2
     half = LANDMARKS // 2
@@ -188,7 +196,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
     if len(sizes) < 2:
         space.close()
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 1.0, 3.0 if not sizes.get(1) else -3.0)
-    found = rows.select("doc_id", "label", F.explode(windows("text")).alias("window")).filter(F.length("window").between(3, PART * SPAN))
+    found = rows.select("doc_id", "label", F.explode(windows("text")).alias("window")).filter(F.length("window") > 1)
     seen = space.keep(found.groupBy("window").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
                       .withColumn("words", F.size(F.split("window", " "))))
     typical = F.col("toxic") / F.lit(sizes[1]) > 20 * F.col("clean") / F.lit(sizes[0])
@@ -196,8 +204,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
     rated = seen.filter(typical).select("window", lift.alias("lift"))
     each = Window.partitionBy("doc_id")
     best = found.filter("label = 1").join(rated, "window").withColumn("top", F.max("lift").over(each)).filter("lift = top")
+    best = best.withColumn("place", F.row_number().over(each.orderBy(F.xxhash64("doc_id", "window"), "window"))).filter(F.col("place") <= WITNESSES)
     best = best.withColumn("weight", 1 / F.count("*").over(each)).groupBy("window").agg(F.sum("weight").alias("weight"))
-    toxic = {r["window"]: r["weight"] for r in best.orderBy(F.desc("weight"), "window").limit(WITNESSES).collect()}
+    toxic = {r["window"]: r["weight"] for r in best.orderBy(F.desc("weight"), "window").collect()}
     clean = [r["window"] for n in range(1, SPAN + 1)
              for r in seen.filter(~typical & (F.col("words") == n)).orderBy(F.xxhash64("window")).limit(CLEAN_WINDOWS // n).collect()]
     if not toxic or not clean:
@@ -206,7 +215,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
     for _ in range(ROUNDS):
         model = _train(toxic, clean)
         worst = rows.select("label", _worst_window(model)("text").alias("w")).select("label", "w.*").toPandas()
-        mislabelled = worst["window"].map(lambda w: not toxic.keys().isdisjoint(windows_of(w)))
+        mislabelled = worst["window"].map(lambda w: not toxic.keys().isdisjoint([w, *windows_of(w)]))
         innocent = worst[(worst["label"] == 0) & ~mislabelled]
         clean = list(dict.fromkeys([*(w for w in innocent[innocent["value"] > -1]["window"] if w), *clean]))
     space.close()
