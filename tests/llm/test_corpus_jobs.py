@@ -346,3 +346,31 @@ def test_every_toxic_sample_document_keeps_a_witness(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "_train", lambda toxic, clean, **k: seen.append(toxic) or train(toxic, clean, **k))
     toxicity.fit_toxicity(table.select("doc_id", "text"), table)
     assert all(word(i) in seen[0] for i in range(1, 2400, 2))
+
+
+def test_words_and_neighbours_decide_where_no_marks_do(tree):
+    line, text, link = "We use files on your device", words(5, 60), "<div><a href='/'>Home</a></div>"
+    page = lambda *parts: "<html><body>" + "".join(p if p.startswith("<") else f"<div>{p}</div>" for p in parts)
+    assert page_text.main_text(page(link, link, text, words(6, 50), link, line), tree) == f"{text}\n\n{words(6, 50)}"
+    # The same line counts between long blocks.
+    assert line in page_text.main_text(page(link, text, line, words(6, 50), link), tree)
+    used = set()
+    def visit(node):
+        if isinstance(node, tuple):
+            used.add(page_text.FEATURES[node[0]])
+            visit(node[2]), visit(node[3])
+    visit(tree)
+    assert "words" in used and used & {"words_before", "links_before", "words_after", "links_after"}
+
+
+def test_marks_decide_where_there_are_any(tree):
+    rng = np.random.default_rng(3)
+    for _ in range(2000):
+        around = [x for _ in range(3) for x in (float(rng.integers(0, 200)), float(rng.choice([0.0, 0.3, 1.0])))]
+        assert page_text.is_main_text(tree, (*around, 0.0, 1.0))
+        assert not page_text.is_main_text(tree, (*around, 1.0, 1.0)) and not page_text.is_main_text(tree, (*around, 0.0, -1.0))
+
+
+def test_adverts_and_formulas_in_an_article(tree):
+    page = f"<article><p>{words(5, 40)}</p><p class='advert'>Buy now<p>One <span class='ad'>Buy <span>now</span></span> two <b class='head'>three</b>.<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</article>"
+    assert page_text.main_text(page, tree) == f"{words(5, 40)}\n\nOne two three.\n\nSo x=2 holds."

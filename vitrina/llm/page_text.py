@@ -66,12 +66,26 @@ LABELLED_BLOCKS = """
  12 0.9   3 1.0   8 1.0  0  0  0
  30 0.8  10 0.9  25 0.9  0  0  0
   5 1.0  90 0.0   5 1.0  0  0  0
+  4 0.0   0 0.0   0 0.0  0  0  1
+ 60 0.0   0 0.0   0 0.0  0  0  1
+ 25 0.0   2 1.0   2 1.0  0  0  1
+ 40 0.0   1 1.0   7 0.0  0  0  1
+  8 0.0  40 0.0  30 0.0  0  0  1
+  6 0.0  50 0.0   2 1.0  0  0  1
+  5 0.0   1 1.0  40 0.0  0  0  1
+  7 0.0   1 1.0   1 1.0  0  0  0
+  9 0.0   2 1.0   0 0.0  0  0  0
+  8 0.0   1 1.0   3 1.0  0  0  0
+ 10 0.0   4 1.0   2 1.0  0  0  0
+  6 0.0   3 1.0   0 0.0  0  0  0
+  3 0.0   2 1.0   1 1.0  0  0  0
 """
 
 #: Elements that never hold text to read. A head needs no entry: all that may stand in it is silent or empty, and anything else ends it.
-SILENT = {"script", "style", "title", "noscript", "template", "svg", "math", "select", "textarea", "button", "iframe", "object", "canvas", "audio", "video"}
+SILENT = {"script", "style", "title", "noscript", "template", "svg", "select", "textarea", "button", "iframe", "object", "canvas", "audio", "video"}
 #: Elements that stand inside a line of text; all others end a block. ``br`` counts as a blank.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
+          "math", "mi", "mn", "mo", "mrow", "ms", "mtext", "msup", "msub", "msubsup", "mfrac", "msqrt", "mroot", "mover", "munder", "munderover", "mspace", "semantics",
           "mark", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
@@ -79,6 +93,8 @@ FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|sidebar|side|footer|foot|masthead|topbar|toolbar|breadcrumbs?|"
                    r"comments?|replies|respond|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscri\w*|signup|login|share|sharing|"
                    r"social|related|recommend\w*|widget|pagination|pager|search|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+#: Words that mark an advert inside a line of text.
+ADVERTS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*)(?:$|[\s_-])", re.I)
 #: Names that tell what a page has or allows, not what the element is: ``has-sidebar``, ``comments-open``.
 STATES = re.compile(r"(?<!\S)(?:(?:\S*[_-])?(?:has|with|without|no)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled))(?!\S)", re.I)
 #: Words outside links from which an article that stands free of furniture is taken for the page's own.
@@ -98,6 +114,8 @@ class _Blocks(HTMLParser):
         self.headed: set[int] = set()  # marked elements that hold a first-level heading
         self.silent, self.links, self.n_articles = 0, 0, 0
         self.silent_tag = ""
+        self.advert, self.advert_tag = 0, ""  # open elements of an advert's kind within a line
+        self.paragraph: tuple[int, ...] = ()  # the open paragraph's place in ``marked``, if it is marked
         self.text: list[str] = []
         self.linked: list[str] = []
 
@@ -105,8 +123,8 @@ class _Blocks(HTMLParser):
         words = "".join(self.text).split()
         if words:
             linked = len("".join(self.linked).split())
-            self.blocks.append((" ".join(words), len(words), linked, self.furniture, self.articles))
-        self.text, self.linked = [], []
+            self.blocks.append((" ".join(words), len(words), linked, self.furniture + self.paragraph, self.articles))
+        self.text, self.linked, self.advert, self.paragraph = [], [], 0, ()
 
     def handle_starttag(self, tag, attrs):
         if tag == "body":
@@ -123,15 +141,22 @@ class _Blocks(HTMLParser):
             self.links = 1
         elif tag == "br":
             self.text.append(" ")
+        names = [v for k, v in attrs if k in ("class", "id", "role") and v]
+        named = STATES.sub("", " ".join(names)) if names else ""
         if tag in INLINE:
+            if self.advert:
+                self.advert += tag == self.advert_tag
+            elif named and tag not in VOID and ADVERTS.search(named):
+                self.advert, self.advert_tag = 1, tag
             return
         self.end_block()
+        if tag == "p" and named and NAMES.search(named):
+            self.paragraph = (len(self.marked),)
+            self.marked.append(" ".join([tag, *names]))
         if tag in VOID or tag == "p":
             return
         if tag == "h1":
             self.headed.update(self.furniture)
-        names = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        named = STATES.sub("", " ".join(names))
         hidden = any(k == "hidden" for k, _ in attrs)
         marked = tag in FURNITURE or tag == "header" and not self.articles or hidden or bool(
             tag not in ("article", "main", "html") and named and NAMES.search(named))
@@ -153,6 +178,7 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self.links = 0
         if tag in INLINE:
+            self.advert -= self.advert > 0 and tag == self.advert_tag
             return
         self.end_block()
         if any(t == tag for t, _ in self.open):
@@ -166,7 +192,7 @@ class _Blocks(HTMLParser):
                     break
 
     def handle_data(self, data):
-        if not self.silent:
+        if not self.silent and not self.advert:
             self.text.append(data)
             if self.links:
                 self.linked.append(data + " ")
@@ -212,8 +238,9 @@ def text_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
 def train_tree(spark: SparkSession, labelled: str = LABELLED_BLOCKS):
     """The decision tree as nested ``(feature, threshold, at most, above)``, with 0.0 or 1.0 as leaves."""
     rows = [[float(v) for v in line.split()] for line in labelled.strip().splitlines()]
-    data = spark.createDataFrame([(Vectors.dense(r[:-1]), r[-1]) for r in rows], ["features", "label"])
-    model = DecisionTreeClassifier(maxDepth=6, maxBins=64, seed=1).fit(data.coalesce(1))
+    # Pages that mark their article are the common case: their blocks weigh more, so the tree asks for the mark first.
+    data = spark.createDataFrame([(Vectors.dense(r[:-1]), r[-1], 10.0 if r[-2] else 1.0) for r in rows], ["features", "label", "weight"])
+    model = DecisionTreeClassifier(maxDepth=8, maxBins=64, seed=1, weightCol="weight").fit(data.coalesce(1))
 
     def read(node):
         if node.getClass().getSimpleName() == "LeafNode":
