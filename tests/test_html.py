@@ -1,5 +1,7 @@
 """HTML pass on small pages made up for the tests."""
 
+import pytest
+
 from vitrina.functions.html import page_title
 from vitrina.operators.extract import CardProfile, Field, attr_of, extract_blocks, extract_cards, text_of
 from vitrina.operators.htmldom import inner_html, parse
@@ -28,8 +30,21 @@ def test_tree_handles_unclosed_and_scripts():
     item = root.select(".aviso__detalle")[0]
     assert inner_html(item, PAGE) == '<svg><use href="#bed"></use></svg>2 dorm.'
     assert root.select(".aviso__detalle")[1].text() == "1 baño"
-    assert root.select_first("div.aviso > a[href^='https']") is not None
-    assert root.select_first("a[href*='x.example'], nav a").attrs["href"] == "https://x.example/1"
+
+
+@pytest.mark.parametrize("path, hrefs", [
+    ("a", ["/1", "/2", None]), ("a[href]", ["/1", "/2"]), ("a[rel=next]", ["/2"]), (".card a", ["/1"]), ("main .card a.go", ["/1"]),
+    ("main main a", []), ("nav li.next a[href]", ["/2"]), ("p.go", [])])
+def test_element_names(path, hrefs):
+    root = parse("<main><div class='x card'><b><a class='go' href='/1'>1</a></b></div></main>"
+                 "<nav><li class='next'><a rel='next' href='/2'>2</a></li><a rel='nofollow'>3</a></nav>")
+    assert [a.attrs.get("href") for a in root.select(path)] == hrefs
+
+
+@pytest.mark.parametrize("path", ["", "a > b", "a, b", "#id", "a[href^=x]"])
+def test_other_forms_are_refused(path):
+    with pytest.raises(ValueError, match="element names"):
+        parse("<a>1</a>").select(path)
 
 
 def _pages(spark, html, portal=1, url="https://portal.example/arriendo"):

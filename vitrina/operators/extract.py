@@ -1,6 +1,6 @@
 """Extraction of stored pages into rows: one parse per page, everything else native.
 
-``extract_cards`` runs a profile (container selector plus field rules) over a
+``extract_cards`` runs a profile (container plus field rules) over a
 table of pages with ``mapInPandas``. Each page is parsed once for all fields;
 the Python side only returns raw strings, and defaults, fallbacks, parsing and
 validation stay in Spark expressions. Filter and prune the page table before
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.operators.htmldom import Node, compile_selector, inner_html, parse
+from vitrina.operators.htmldom import Node, inner_html, parse
 from vitrina.session import ship_package
 
 
@@ -70,19 +70,19 @@ def _take(node: Node, how: str, source: str) -> str | None:
 
 def read_field(container: Node, spec: Field, source: str):
     if spec.within:
-        container = container.select_first(compile_selector(spec.within))
+        container = container.select_first(spec.within)
         if container is None:
             return [] if spec.many else None
     if spec.many:
         out = []
         for sel, how in spec.alts:
-            nodes = [container] if sel == "" else container.select(compile_selector(sel))
+            nodes = [container] if sel == "" else container.select(sel)
             out = [v for v in (_take(n, how, source) for n in nodes) if v is not None]
             if out:
                 break
         return out
     for sel, how in spec.alts:
-        n = container if sel == "" else container.select_first(compile_selector(sel))
+        n = container if sel == "" else container.select_first(sel)
         if n is None:
             continue
         v = _take(n, how, source)
@@ -129,7 +129,6 @@ def extract_cards(pages: DataFrame, profile: CardProfile, keys: Sequence[str] =
     keys = list(keys)
     key_schema = T.StructType([pages.schema[k] for k in keys])
     schema = card_schema(profile, key_schema)
-    container = compile_selector(profile.container)
     names = list(profile.fields)
 
     def one(rec: dict) -> list[tuple]:
@@ -139,7 +138,7 @@ def extract_cards(pages: DataFrame, profile: CardProfile, keys: Sequence[str] =
         root = parse(src)
         head = tuple(rec[k] for k in keys)
         return [head + (pos,) + tuple(read_field(c, profile.fields[n], src) for n in names)
-                for pos, c in enumerate(root.select(container))]
+                for pos, c in enumerate(root.select(profile.container))]
 
     ship_package(pages.sparkSession)
     return spread(pages.select(*keys, html)).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
@@ -156,7 +155,7 @@ def extract_blocks(pages: DataFrame, selector_col: str, keys: Sequence[str], htm
         if src is None or sel is None:
             return []
         head = tuple(rec[k] for k in keys)
-        return [head + (i, n.text().strip()) for i, n in enumerate(parse(src).select(compile_selector(sel)))]
+        return [head + (i, n.text().strip()) for i, n in enumerate(parse(src).select(sel))]
 
     ship_package(pages.sparkSession)
     return spread(pages.select(*keys, selector_col, html)).mapInPandas(_map_rows(one, schema.fieldNames()), schema)
@@ -176,7 +175,7 @@ def extract_link(pages: DataFrame, selector_col: str, keys: Sequence[str], disab
         src, sel = rec[html], rec[selector_col]
         if src is None or sel is None:
             return [head + (None,)]
-        n = parse(src).select_first(compile_selector(sel))
+        n = parse(src).select_first(sel)
         if n is None or "href" not in n.attrs or (disabled_class and disabled_class in n.classes):
             return [head + (None,)]
         return [head + (urljoin(rec[url] or "", n.attrs["href"]),)]

@@ -1,18 +1,23 @@
-"""A small HTML tree and CSS-selector subset for the per-page extraction pass.
+"""A small HTML tree for the per-page extraction pass.
 
 Built on the standard library's tolerant ``html.parser``. It handles what
 stored result pages contain: unclosed ``<p>`` and ``<li>``, void elements,
-``</p>`` inside scripts, entities in text and attributes. Selectors cover
-tags, classes, ids, attribute presence and ``=``, ``*=``, ``^=``, ``$=``,
-``~=`` tests, descendant and child combinators and comma lists. Text is
+``</p>`` inside scripts, entities in text and attributes. Text is
 ``textContent``: every descendant text node, scripts included.
+
+A card profile names an element by its tag, one class and one attribute, each
+optional: ``a``, ``.precio``, ``li.resultado``, ``a[href]``, ``a[rel=next]``. Names
+separated by spaces ask for an element inside another: ``main p``.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from html.parser import HTMLParser
 
+NAME = re.compile(r"(?P<tag>[a-z][a-z0-9]*)?(?:\.(?P<cls>[-\w]+))?(?:\[(?P<attr>[-\w]+)(?:=(?P<value>[-\w]+))?\])?")
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that close an open <p>, as an HTML parser does.
 CLOSES_P = frozenset(
@@ -34,6 +39,10 @@ class Node:
     def classes(self) -> list[str]:
         return self.attrs.get("class", "").split()
 
+    def named(self, tag: str | None, cls: str | None, attr: str | None, value: str | None) -> bool:
+        return ((tag is None or tag == self.tag) and (cls is None or cls in self.classes)
+                and (attr is None or attr in self.attrs) and (value is None or value == self.attrs[attr]))
+
     def elements(self):
         """Descendant elements in document order."""
         stack = [c for c in reversed(self.children) if isinstance(c, Node)]
@@ -53,16 +62,34 @@ class Node:
                 stack.extend(reversed(c.children))
         return "".join(out)
 
-    def select(self, selector: "Selector | str") -> list["Node"]:
-        sel = compile_selector(selector) if isinstance(selector, str) else selector
-        return [e for e in self.elements() if sel.matches(e)]
+    def find(self, path: str):
+        """Descendants that ``path`` names, in document order."""
+        *outer, last = names(path)
+        return (e for e in self.elements() if e.named(*last) and e.inside(outer))
+
+    def inside(self, outer: list[tuple]) -> bool:
+        """Whether ancestors bear the names, the last name the nearest."""
+        left, n = list(outer), self.parent
+        while left and n is not None:
+            if n.named(*left[-1]):
+                left.pop()
+            n = n.parent
+        return not left
 
-    def select_first(self, selector: "Selector | str") -> "Node | None":
-        sel = compile_selector(selector) if isinstance(selector, str) else selector
-        for e in self.elements():
-            if sel.matches(e):
-                return e
-        return None
+    def select(self, path: str) -> list["Node"]:
+        return list(self.find(path))
+
+    def select_first(self, path: str) -> "Node | None":
+        return next(self.find(path), None)
+
+
+@cache
+def names(path: str) -> tuple[tuple[str | None, ...], ...]:
+    """The element names of a path as (tag, class, attribute, value), outermost first."""
+    found = [NAME.fullmatch(part) for part in path.split()]
+    if not found or not all(found):
+        raise ValueError(f"not a path of element names: {path!r}")
+    return tuple(m.groups() for m in found)
 
 
 class _Builder(HTMLParser):
@@ -135,113 +162,3 @@ def parse(source: str) -> Node:
 def inner_html(node: Node, source: str) -> str:
     """The element's inner markup exactly as it appears in the source."""
     return source[node.inner_start:node.inner_end]
-
-
-# ---------------------------------------------------------------- selectors
-
-_TOKEN = re.compile(r"""
-    (?P<ws>\s*[>]\s*|\s+)
-  | (?P<tag>\*|[a-zA-Z][a-zA-Z0-9-]*)
-  | \.(?P<cls>[-\w]+)
-  | \#(?P<id>[-\w]+)
-  | \[\s*(?P<attr>[-\w:]+)\s*(?:(?P<op>[*^$~|]?=)\s*(?:"(?P<dq>[^"]*)"|'(?P<sq>[^']*)'|(?P<bare>[^\]\s]+))\s*)?\]
-""", re.X)
-
-
-class _Compound:
-    __slots__ = ("tag", "classes", "ident", "attrs")
-
-    def __init__(self):
-        self.tag, self.classes, self.ident, self.attrs = None, [], None, []
-
-    def matches(self, n: Node) -> bool:
-        if self.tag and self.tag != "*" and n.tag != self.tag:
-            return False
-        if self.classes:
-            have = n.classes
-            if any(c not in have for c in self.classes):
-                return False
-        if self.ident is not None and n.attrs.get("id") != self.ident:
-            return False
-        for name, op, val in self.attrs:
-            v = n.attrs.get(name)
-            if v is None:
-                return False
-            if op is None:
-                continue
-            if (op == "=" and v != val) or (op == "*=" and val not in v) or (op == "^=" and not v.startswith(val)) \
-                    or (op == "$=" and not v.endswith(val)) or (op == "~=" and val not in v.split()) \
-                    or (op == "|=" and not (v == val or v.startswith(val + "-"))):
-                return False
-        return True
-
-
-class _Complex:
-    """Compounds joined by descendant (' ') or child ('>') combinators."""
-
-    def __init__(self, parts: list[_Compound], combinators: list[str]):
-        self.parts, self.combinators = parts, combinators
-
-    def matches(self, n: Node) -> bool:
-        return self._match(n, len(self.parts) - 1)
-
-    def _match(self, n: Node, i: int) -> bool:
-        if not self.parts[i].matches(n):
-            return False
-        if i == 0:
-            return True
-        p = n.parent
-        if self.combinators[i - 1] == ">":
-            return p is not None and p.tag != "#document" and self._match(p, i - 1)
-        while p is not None and p.tag != "#document":
-            if self._match(p, i - 1):
-                return True
-            p = p.parent
-        return False
-
-
-class Selector:
-    def __init__(self, text: str):
-        self.text = text
-        self.alternatives = [self._parse(part.strip()) for part in text.split(",") if part.strip()]
-
-    @staticmethod
-    def _parse(text: str) -> _Complex:
-        parts, combs, cur, pos = [], [], _Compound(), 0
-        fresh = True
-        while pos < len(text):
-            m = _TOKEN.match(text, pos)
-            if not m or m.end() == pos:
-                raise ValueError(f"unsupported selector: {text!r}")
-            pos = m.end()
-            if m.group("ws") is not None:
-                if not fresh:
-                    parts.append(cur)
-                    combs.append(">" if ">" in m.group("ws") else " ")
-                    cur, fresh = _Compound(), True
-                continue
-            fresh = False
-            if m.group("tag"):
-                cur.tag = m.group("tag").lower()
-            elif m.group("cls"):
-                cur.classes.append(m.group("cls"))
-            elif m.group("id"):
-                cur.ident = m.group("id")
-            else:
-                val = next((g for g in (m.group("dq"), m.group("sq"), m.group("bare")) if g is not None), None)
-                cur.attrs.append((m.group("attr").lower(), m.group("op"), val))
-        parts.append(cur)
-        return _Complex(parts, combs)
-
-    def matches(self, n: Node) -> bool:
-        return any(a.matches(n) for a in self.alternatives)
-
-
-_CACHE: dict[str, Selector] = {}
-
-
-def compile_selector(text: str) -> Selector:
-    sel = _CACHE.get(text)
-    if sel is None:
-        sel = _CACHE[text] = Selector(text)
-    return sel
