@@ -43,6 +43,13 @@ def test_comma_decimal_price(spark):
 def test_price_from_parts(spark):
     df = spark.createDataFrame([("24,", "90"), (None, None), ("1.100", "00")], "w string, f string")
     assert [r[0] for r in df.select(P.price_from_parts("w", "f")).collect()] == ["24.90", "0.0", "1.100.00"]
+    assert [r[0] for r in df.select(P.price_from_parts("w", "f", thousands=True)).collect()] == ["24.90", "0.0", "1100.00"]
+
+
+def test_first_amount_leaves_badges_out(spark):
+    texts = ["$410.000\n-6%", "$ 1.250.000/mes", "UF 12,5", "Consultar", "", None]
+    assert one_col(spark, texts, lambda c: P.price_strict(c, first_amount=True)) == [410000.0, 1250000.0, 0.0, 0.0, 0.0, 0.0]
+    assert one_col(spark, texts, lambda c: P.price_digits(c, first_amount=True)) == [410000.0, 1250000.0, 125.0, 0.0, 0.0, 0.0]
 
 
 def test_counts(spark):

@@ -30,7 +30,7 @@ def test_require_fields_is_an_idempotent_subset(spark, odd_dir):
 
 def test_loaded_plus_rejected_is_everything(spark, odd_dir):
     raw = catalog.catalog(spark, odd_dir)
-    good, bad = catalog.load_with_rejects(raw)
+    good, bad = catalog.load_with_rejects(catalog.parse_items(raw))
     assert good.count() + bad.count() == raw.count()
 
 

@@ -6,7 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from vitrina.plans import catalog, listings, products, rentals, search, segments
+from vitrina.functions import prices as P
+from vitrina.functions import text as X
+from vitrina.plans import catalog, listings, rentals, search, segments
 from vitrina.sources.tables import read_table
 from vitrina.streaming import listings as stream
 
@@ -49,7 +51,7 @@ def test_captured_cards_reach_the_published_table(spark, odd_dir):
     ("no pet friendly", "mascotas", False), ("áreas verdes", "areas_verdes", True), ("jardines", "areas_verdes", False), (None, "piscina", False)])
 def test_offered_amenities(spark, text, amenity, expected):
     df = spark.createDataFrame([(text,)], "t string")
-    assert df.select(listings.offers("t", listings.DESCRIBED_AMENITIES[amenity])).first()[0] is expected
+    assert df.select(X.keyword_flag("t", listings.DESCRIBED_AMENITIES[amenity], whole_word=True)).first()[0] == expected
 
 
 def test_described_amenities_count_every_listing(spark, odd_dir):
@@ -91,13 +93,13 @@ def test_books_accepted_and_rejected(spark, sf001, tmp_path):
 @pytest.mark.parametrize("text,number", [("1.234,56 €", 1234.56), ("1.390.39", 1390.39), ("19600", 19600.0), ("18,5", 18.5),
                                          ("$ 1.200", 1200.0), ("Consultar", None), (None, None)])
 def test_written_numbers(spark, text, number):
-    assert spark.createDataFrame([(text,)], "t string").select(products.written_number("t")).first()[0] == number
+    assert spark.createDataFrame([(text,)], "t string").select(P.price_decimal_comma("t", thousands=True)).first()[0] == number
 
 
 @pytest.mark.parametrize("text,kilos", [("6 x 85 g", 0.51), ("saco 12 Kg 5,40 €/kg", 12.0), ("1,5kg", 1.5), ("400 gramos", None),
                                         ("lata 400gr", 0.4), ("5,40 €/kg", None), (None, None)])
 def test_pack_weights(spark, text, kilos):
-    got = spark.createDataFrame([(text,)], "t string").select(products.pack_kilos("t")).first()[0]
+    got = spark.createDataFrame([(text,)], "t string").select(P.weight_kg("t", unit="matched")).first()[0]
     assert got == (kilos if kilos is None else pytest.approx(kilos))
 
 

@@ -43,6 +43,7 @@ CASES = {
     "canonical_links": (cards.run_canonical_links, cards_sql.CANONICAL_LINKS),
     "require_fields": (cards.run_require_fields, cards_sql.REQUIRE_FIELDS),
     "rental_price_parsing": (cards.run_rental_price_parsing, cards_sql.RENTAL_PRICE_PARSING),
+    "misread_card_prices": (cards.run_misread_card_prices, cards_sql.MISREAD_CARD_PRICES),
     "card_attributes": (cards.run_card_attributes, cards_sql.CARD_ATTRIBUTES),
     "take_quota": (cards.run_take_quota, cards_sql.TAKE_QUOTA),
     "take_tail": (cards.run_take_tail, cards_sql.TAKE_TAIL),

@@ -1,6 +1,7 @@
 """Sources and sinks: document collections, record batches, appends and Parquet hand-off."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrina.plans.rentals import union_sources
 from vitrina.schemas import RENTAL_RECORD
@@ -30,6 +31,8 @@ def test_append_twice_and_skip_empty(spark, tmp_path):
 def test_record_batches(spark):
     out = from_records(spark, [[], [ROW], [ROW, ROW]], RENTAL_RECORD)
     assert out.count() == 3
+    mixed = from_records(spark, [out.select(*reversed(out.columns), F.lit(1).alias("extra")), [], [ROW]], RENTAL_RECORD)
+    assert mixed.columns == RENTAL_RECORD.fieldNames() and mixed.count() == 4 and mixed.distinct().count() == 1
     with pytest.raises(ValueError):
         from_records(spark, [[], []], RENTAL_RECORD)
 

@@ -117,12 +117,22 @@ def classify_regex(c, rules: Sequence[tuple[str, str]], default: str | None = No
 
 
 @reusable
-def keyword_flag(c, words: Iterable[str]) -> Column:
-    """1 when any word is a substring of the text, else 0 (NULL text gives 0)."""
+def keyword_flag(c, words: Iterable[str], whole_word: bool = False) -> Column:
+    """1 when any word is a substring of the text, else 0 (NULL text gives 0).
+
+    With ``whole_word`` a word counts only whole or with a plural 's', and not
+    after 'no' or 'sin', so ``tecnologia`` has no ``logia`` and ``sin piscina`` no pool.
+    """
     c = as_col(c)
     cond = F.lit(False)
-    for w in words:
-        cond = cond | F.coalesce(c.contains(w), F.lit(False))
+    if whole_word:
+        edge, any_word = r"[\p{L}\p{N}]", "|".join(words)
+        denied = rf"(?<!(?<!{edge})(?:no|sin)\s{{1,100}})"
+        # The lookahead spares most positions the costly look back for a denial.
+        cond = F.coalesce(c.rlike(rf"(?U)(?<!{edge})(?={any_word}){denied}(?:{any_word})s?(?!{edge})"), cond)
+    else:
+        for w in words:
+            cond = cond | F.coalesce(c.contains(w), F.lit(False))
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 

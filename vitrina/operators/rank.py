@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.hashing import keyed_fraction, keyed_hash32, TWO_32
+from vitrina.functions.hashing import keyed_fraction
 from vitrina.session import materialize
 
 
@@ -31,26 +31,14 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int = 42, key: Sequence[str] | None = None) -> DataFrame:
-    """Bernoulli sample; with ``key`` the choice is a keyed hash and so repeatable anywhere."""
-    if key is None:
-        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(df: DataFrame, fraction: float, key: Sequence[str], seed: int = 42) -> DataFrame:
+    """Rows whose keyed hash falls in ``fraction`` of its range: the same rows on every run and partitioning."""
     return df.filter(keyed_fraction(seed, key, fraction))
 
 
-def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42,
-                     key: Sequence[str] | None = None, side: str = "lado") -> DataFrame:
-    """Label each row ``train`` or ``test``.
-
-    With ``key`` the side is a keyed hash bucket, independent of partitioning;
-    without it, ``randomSplit``-style random numbers seeded by ``seed``.
-    """
-    frac = weights[0] / (weights[0] + weights[1])
-    if key is None:
-        cond = F.rand(seed) < frac
-    else:
-        cond = keyed_hash32(seed, key) < F.lit(frac * TWO_32)
-    return df.withColumn(side, F.when(cond, F.lit("train")).otherwise(F.lit("test")))
+def train_test_split(df: DataFrame, key: Sequence[str], train: float = 0.7, seed: int = 42, side: str = "lado") -> DataFrame:
+    """Label each row ``train`` or ``test`` by its keyed hash, independent of partitioning."""
+    return df.withColumn(side, F.when(keyed_fraction(seed, key, train), F.lit("train")).otherwise(F.lit("test")))
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rango", start: int = 1) -> DataFrame:

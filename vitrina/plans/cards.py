@@ -45,6 +45,23 @@ def run_rental_price_parsing(spark, base_dir):
     return rental_price_parsing(cards(spark, base_dir))
 
 
+def misread_card_prices(df: DataFrame) -> DataFrame:
+    """Cards whose rent one of the two capture readings gets wrong, with the rent that the text states.
+
+    A badge after the price makes the strict reading 0 and adds its digits to the
+    other one. Texts without a peso amount, such as amounts in UF, state 0.
+    """
+    strip = ["$", ".", ",", "\n", "/mes"]
+    rows = df.select("card_id", "portal_id", "precio_crudo", P.price_strict("precio_crudo", strip).alias("precio_estricto"),
+                     P.price_digits("precio_crudo").alias("precio_digitos"),
+                     P.price_strict("precio_crudo", strip, first_amount=True).alias("precio"))
+    return rows.filter("precio_estricto <> precio OR precio_digitos <> precio")
+
+
+def run_misread_card_prices(spark, base_dir):
+    return misread_card_prices(cards(spark, base_dir))
+
+
 # First-match attribute patterns of the portal 3-5 attribute line (case-sensitive).
 ATTRIBUTE_LINE_PATTERNS = {"dormitorios": r"(\d+)\s*dorm", "banos": r"(\d+)\s*baño", "m2": r"(\d+)\s*m²"}
 

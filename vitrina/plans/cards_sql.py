@@ -27,6 +27,25 @@ SELECT card_id, precio_crudo,
 FROM t
 """
 
+MISREAD_CARD_PRICES = r"""
+WITH cut AS (
+  SELECT card_id, portal_id, precio_crudo, regexp_replace(precio_crudo, '[^0-9]', '', 'g') AS d,
+         regexp_extract(precio_crudo, '^[^0-9]*[0-9][0-9.,]*', 0) AS amount
+  FROM rental_cards
+), bare AS (
+  SELECT *, trim(replace(regexp_replace(precio_crudo, '[$.,\n]', '', 'g'), '/mes', '')) AS s,
+         trim(replace(regexp_replace(amount, '[$.,\n]', '', 'g'), '/mes', '')) AS a
+  FROM cut
+), prices AS (
+  SELECT card_id, portal_id, precio_crudo,
+         CASE WHEN regexp_full_match(s, '[0-9]+') THEN CAST(s AS DOUBLE) ELSE 0.0 END AS precio_estricto,
+         CASE WHEN d <> '' THEN CAST(d AS DOUBLE) ELSE 0.0 END AS precio_digitos,
+         CASE WHEN regexp_full_match(a, '[0-9]+') THEN CAST(a AS DOUBLE) ELSE 0.0 END AS precio
+  FROM bare
+)
+SELECT * FROM prices WHERE precio_estricto <> precio OR precio_digitos <> precio
+"""
+
 CARD_ATTRIBUTES = r"""
 SELECT card_id,
        COALESCE(TRY_CAST(NULLIF(regexp_extract(atributos, '(\d+)\s*dorm', 1), '') AS BIGINT), 0) AS dormitorios,

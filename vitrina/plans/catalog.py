@@ -27,15 +27,12 @@ def parse_items(raw: DataFrame) -> DataFrame:
 
 def loaded_items(raw: DataFrame, columns: Sequence[str] = ITEM_COLUMNS) -> DataFrame:
     """Accepted rows: a plain decimal pound price once '£' and ',' are removed."""
-    return parse_items(raw).filter(F.col("valor").isNotNull()).select(*columns)
+    return load_with_rejects(parse_items(raw), columns)[0]
 
 
-def load_with_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into accepted items and rejects that keep their raw text."""
-    parsed = parse_items(raw)
-    good = parsed.filter(F.col("valor").isNotNull()).select(*ITEM_COLUMNS)
-    bad = parsed.filter(F.col("valor").isNull()).drop("valor")
-    return good, bad
+def load_with_rejects(parsed: DataFrame, columns: Sequence[str] = ITEM_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Split parsed rows into accepted items and rejects that keep their raw text."""
+    return parsed.filter(F.col("valor").isNotNull()).select(*columns), parsed.filter(F.col("valor").isNull()).drop("valor")
 
 
 def publish_items(raw: DataFrame, items_path: str, rejects_path: str,
@@ -48,8 +45,9 @@ def publish_items(raw: DataFrame, items_path: str, rejects_path: str,
     parsed = parse_items(raw).persist()
     try:
         counts = parsed.agg(F.count("valor").alias("cargados"), F.count_if(F.col("valor").isNull()).alias("fallidos")).first().asDict()
-        append_collection(parsed.filter(F.col("valor").isNotNull()).select(*columns), items_path)
-        append_collection(parsed.filter(F.col("valor").isNull()).drop("valor"), rejects_path)
+        good, bad = load_with_rejects(parsed, columns)
+        append_collection(good, items_path)
+        append_collection(bad, rejects_path)
     finally:
         parsed.unpersist()
     log.info("catalogue items: %(cargados)d loaded, %(fallidos)d rejected", counts)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions import prices as P
 from vitrina.functions import text as X
-from vitrina.operators.clean import conform, price_band, price_floor, require_fields
+from vitrina.operators.clean import price_band, price_floor, require_fields
 from vitrina.operators.profile import exact_quantiles
 from vitrina.plans.cards import ATTRIBUTE_LINE_PATTERNS
 from vitrina.plans.pages import (PORTAL_TEAMS, detail_pages, detail_texts, latest_fetch, run_build_ficha_records,
@@ -15,14 +15,14 @@ from vitrina.plans.pages import (PORTAL_TEAMS, detail_pages, detail_texts, lates
 from vitrina.plans.rentals import PRICE_FLOOR, consolidate_listings, consolidated_from, records
 from vitrina.schemas import RENTAL_RECORD
 from vitrina.session import materialize, work_dir
-from vitrina.sources.tables import read_table
+from vitrina.sources.tables import from_records, read_table
 
 
 def run_capture_and_consolidate(spark, base_dir):
     """The main job: build and save every team's records from stored cards and pages, then publish one table."""
-    captured = [conform(build(spark, base_dir), RENTAL_RECORD)
-                for build in (run_build_rental_records, run_build_ficha_records, run_build_portal_records)]
-    out, _ = consolidate_listings(captured, work_dir(spark, "consolidated_captures"))
+    teams = (run_build_rental_records, run_build_ficha_records, run_build_portal_records)
+    captured = from_records(spark, [build(spark, base_dir) for build in teams], RENTAL_RECORD)
+    out, _ = consolidate_listings([captured], work_dir(spark, "consolidated_captures"))
     return out
 
 
@@ -53,14 +53,6 @@ DESCRIBED_AMENITIES = {
 }
 
 
-def offers(text: str | Column, words: list[str]) -> Column:
-    """Whether the text names one of the words, whole or with a plural 's', and not after 'no' or 'sin'."""
-    edge, any_word = r"[\p{L}\p{N}]", "|".join(words)
-    denied = rf"(?<!(?<!{edge})(?:no|sin)\s{{1,100}})"
-    # The lookahead spares most positions the costly look back for a denial.
-    return F.coalesce(X.as_col(text).rlike(rf"(?U)(?<!{edge})(?={any_word}){denied}(?:{any_word})s?(?!{edge})"), F.lit(False))
-
-
 def described_amenity_rents(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Listings with and without each amenity that their title or full description names, and their mean rents.
 
@@ -72,7 +64,7 @@ def described_amenity_rents(listings: DataFrame, details: DataFrame) -> DataFram
     texts = texts.select("enlace", F.concat_ws(" ", F.col("_b.texto")).alias("_d"))
     s = F.lower(F.concat_ws(" ", "titulo", "_d"))
     rows = listings.select("enlace", "titulo", "precio").join(texts, "enlace", "left").select("precio", s.alias("_s"))
-    rows = rows.select("precio", *[offers("_s", words).alias(a) for a, words in DESCRIBED_AMENITIES.items()])
+    rows = rows.select("precio", *[(X.keyword_flag("_s", words, whole_word=True) == 1).alias(a) for a, words in DESCRIBED_AMENITIES.items()])
     stats = [F.struct(F.lit(a).alias("amenidad"), F.count_if(F.col(a)).alias("con"), F.count_if(~F.col(a)).alias("sin"),
                       F.avg(F.when(F.col(a), F.col("precio"))).alias("precio_con"),
                       F.avg(F.when(~F.col(a), F.col("precio"))).alias("precio_sin")) for a in DESCRIBED_AMENITIES]

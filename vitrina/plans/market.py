@@ -35,7 +35,7 @@ def market_offers(pages: DataFrame) -> DataFrame:
     """
     cards = extract_cards(pages.filter(~blocked()), OFERTA, keys=("page_id", "busqueda", "capturado_en"))
     priced = cards.filter(has_text("titulo") & (_digits("entero") != ""))
-    amount = F.concat(_digits("entero"), F.lit("."), _digits("fraccion"), F.lit("0"))
+    amount = P.price_from_parts("entero", "fraccion", thousands=True)
     rating = F.translate(F.substring_index(first_available("estrellas", default="0"), " ", 1), ",", ".")
     return priced.select("page_id", "card_pos", "busqueda", "titulo", P.price_from_parts("entero", "fraccion").alias("precio_raw"),
                          amount.try_cast("double").alias("valor"), rating.alias("rating"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import prices as P
 from vitrina.functions import text as X
-from vitrina.functions.hashing import keyed_fraction, keyed_hash32, TWO_32
 from vitrina.operators import profile
 from vitrina.operators.clean import By, drop_invalid_keys, drop_unpriced, list_outliers, pick_one, priced, repair_key, valid_key
+from vitrina.operators.rank import sample_rows, train_test_split
 from vitrina.schemas import CLEAN_PRODUCT
 from vitrina.session import work_dir
 from vitrina.sources.sinks import replace_collection
@@ -29,22 +29,24 @@ def captures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
     """Typed product rows: parsed price, rating and reviews, unit price, specialty and composite id.
 
     Rows without a usable SKU are dropped; repeats stay. The unit price is the
     first decimal number of the product text (often the shop's per-kilo
-    price, sometimes a pack size).
+    price, sometimes a pack size). Prices stay in the shop's currency unless
+    ``rates`` gives the divisor of a currency, such as ``{"CLP": 980.0}`` for euros.
     """
-    return clean_columns(drop_invalid_keys(raw, "sku_id"))
+    return clean_columns(drop_invalid_keys(raw, "sku_id"), rates=rates)
 
 
-def clean_columns(kept: DataFrame, *extra) -> DataFrame:
+def clean_columns(kept: DataFrame, *extra, rates: dict[str, float] | None = None) -> DataFrame:
     """The clean product columns of rows that already passed the key filter, plus ``extra``."""
     especialidad = X.classify_regex("formato_raw", X.SPECIALTY_RULES, X.DEFAULT_SPECIALTY)
+    price = P.price_decimal_comma("precio_raw")
     return kept.select(
         "sku_id", "tienda", "marca", "formato_raw",
-        P.price_decimal_comma("precio_raw").alias("precio_raw"),
+        (P.convert_currency(price, "moneda", rates) if rates else price).alias("precio_raw"),
         P.plain_number("rating").alias("rating"),
         F.when(F.col("opiniones").rlike("^[0-9]+$"), F.col("opiniones").try_cast("int")).alias("opiniones"),
         P.first_decimal("formato_raw").alias("precio_kg"),
@@ -211,32 +213,16 @@ def normalize_products(raw: DataFrame, rates: dict[str, float] | None = None) ->
     return out.withColumn("precio_por_kilo", per_kilo)
 
 
-def written_number(c) -> F.Column:
-    """The first number of a text; its last mark is decimal when one or two digits follow, other marks group thousands."""
-    run = F.regexp_extract(X.as_col(c), r"([0-9][0-9.,]*)", 1)
-    cents = F.regexp_extract(run, r"[.,]([0-9]{1,2})$", 1)
-    whole = F.translate(F.regexp_replace(run, r"[.,][0-9]{1,2}$", ""), ".,", "")
-    return F.concat(whole, F.lit("."), cents).try_cast("double")
-
-
-def pack_kilos(c) -> F.Column:
-    """Weight of a pack in kilos: the first number with a unit of kg, g or gr, times the units of a multipack."""
-    pattern = r"(?i)(?:([0-9]+)\s*x\s*)?([0-9]+(?:[.,][0-9]+)?)\s*(kg|gr|g)(?![\p{L}\p{N}])"
-    units, number, unit = [F.regexp_extract(X.as_col(c), pattern, i) for i in (1, 2, 3)]
-    kilos = F.translate(number, ",", ".").try_cast("double") / F.when(F.lower(unit) == "kg", 1).otherwise(1000)
-    return kilos * F.coalesce(units.try_cast("double"), F.lit(1.0))
-
-
 def comparable_products(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
     """``tienda, especialidad, formato_raw, por_kilo``: each product's latest capture with its true price per kilo in euros.
 
     A text without a weight gives its stated price per kilo instead. Products without either are left out.
     """
     latest = normalize_products(drop_invalid_keys(raw, "sku_id"), rates)
-    price = P.convert_currency(written_number("precio_raw"), F.col("moneda"), rates)
-    stated = written_number(F.regexp_extract("formato_raw", r"([0-9][0-9.,]*)\s*€/kg", 1))
+    price = P.convert_currency(P.price_decimal_comma("precio_raw", thousands=True), F.col("moneda"), rates)
+    stated = P.price_decimal_comma(F.regexp_extract("formato_raw", r"([0-9][0-9.,]*)\s*€/kg", 1), thousands=True)
     rows = latest.select("tienda", X.classify_regex("formato_raw", X.SPECIALTY_RULES, X.DEFAULT_SPECIALTY).alias("especialidad"), "formato_raw",
-                         price.alias("precio"), pack_kilos("formato_raw").alias("kilos"), stated.alias("por_kilo"))
+                         price.alias("precio"), P.weight_kg("formato_raw", unit="matched").alias("kilos"), stated.alias("por_kilo"))
     rows = rows.withColumn("por_kilo", F.when(F.col("kilos").isNull(), F.col("por_kilo")).otherwise(F.try_divide("precio", "kilos")))
     return rows.filter("precio > 0 AND por_kilo > 0").select("tienda", "especialidad", "formato_raw", "por_kilo")
 
@@ -272,8 +258,7 @@ def run_unit_price_by_brand(spark, base_dir):
 
 def sample_products(norm: DataFrame, fraction: float = 0.5, seed: int = 42) -> DataFrame:
     """Repeatable sample: a keyed hash of (seed, SKU, shop) decides, independent of partitioning."""
-    kept = norm.filter(keyed_fraction(seed, ["sku_original", "tienda"], fraction))
-    return kept.select("sku_original", "tienda", "precio_eur")
+    return sample_rows(norm, fraction, ["sku_original", "tienda"], seed).select("sku_original", "tienda", "precio_eur")
 
 
 def run_sample_products(spark, base_dir):
@@ -286,9 +271,8 @@ def split_products(norm: DataFrame, train: float = 0.7, seed: int = 42) -> DataF
     The side sizes are a two-row aggregate joined back, so no window puts a
     whole side into one task.
     """
-    h = keyed_hash32(seed, ["sku_original", "tienda"])
-    sided = norm.select("sku_original", "tienda",
-                        F.when(h < F.lit(train * TWO_32), F.lit("train")).otherwise(F.lit("test")).alias("lado"))
+    key = ["sku_original", "tienda"]
+    sided = train_test_split(norm.select(*key), key, train, seed)
     sizes = sided.groupBy("lado").agg(F.count(F.lit(1)).alias("n_lado"))
     # At most two rows: safe to broadcast.
     return sided.join(F.broadcast(sizes), "lado").select("sku_original", "tienda", "lado", "n_lado")

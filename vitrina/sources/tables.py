@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vitrina.operators.clean import conform
 from vitrina.schemas import TABLES
 
 
@@ -37,16 +38,18 @@ def read_collection(
     return reader.load(path) if path else reader.load()
 
 
-def from_records(spark: SparkSession, batches: Iterable[Sequence], schema: T.StructType) -> DataFrame:
-    """One frame from several record batches; empty batches are skipped.
+def from_records(spark: SparkSession, batches: Iterable[Sequence | DataFrame], schema: T.StructType) -> DataFrame:
+    """One frame in ``schema`` from the batches that capture calls hand over.
 
-    Raises ``ValueError`` when every batch is empty, the one case a capture
-    run must not hand on silently.
+    A batch is a DataFrame, or a list of rows for a call that captured a few by
+    hand. Empty lists are skipped. Raises ``ValueError`` when nothing is left, the
+    one case a capture run must not hand on silently.
     """
-    frames = [spark.createDataFrame(list(b), schema) for b in batches if len(b) > 0]
+    frames = [conform(b, schema) if isinstance(b, DataFrame) else spark.createDataFrame(list(b), schema)
+              for b in batches if isinstance(b, DataFrame) or len(b) > 0]
     if not frames:
         raise ValueError("every record batch is empty")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
