@@ -55,3 +55,13 @@ def test_source_coverage_flags_missing_teams(spark, odd_dir):
     out = {r.responsable: (r.filas, r.vacio) for r in rentals.source_coverage(recs, ["equipo_avisos", "nadie"]).collect()}
     assert out["nadie"] == (0, True) and out["equipo_avisos"][1] is False
     assert rentals.source_coverage(recs, []).count() == 0
+
+
+def test_rates_change_only_prices_in_their_currency(spark, odd_dir):
+    raw = products.captures(spark, odd_dir)
+    kept = raw.filter("moneda = 'CLP'")
+    plain, euros = [r.asDict() for r in products.clean_products(kept).collect()], [r.asDict() for r in products.clean_products(kept, {"CLP": 980.0}).collect()]
+    assert any(r["precio_raw"] for r in plain)
+    assert euros == [r | {"precio_raw": None if r["precio_raw"] is None else r["precio_raw"] / 980.0} for r in plain]
+    others = raw.filter("moneda IS DISTINCT FROM 'CLP'")
+    assert products.clean_products(others, {"CLP": 980.0}).collect() == products.clean_products(others).collect()

@@ -60,14 +60,14 @@ def clean_products_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_products(captures(spark, base_dir))
 
 
-def publish_clean_products(raw: DataFrame, target: str) -> tuple[DataFrame, dict]:
+def publish_clean_products(raw: DataFrame, target: str, rates: dict[str, float] | None = None) -> tuple[DataFrame, dict]:
     """Clean, overwrite the clean table and report row counts before and after the key filter.
 
     The counts are collected by observations during the single write pass.
     """
     before, after = Observation("before"), Observation("after")
     observed = raw.observe(before, F.count(F.lit(1)).alias("filas"))
-    clean = clean_products(observed).observe(after, F.count(F.lit(1)).alias("filas"))
+    clean = clean_products(observed, rates).observe(after, F.count(F.lit(1)).alias("filas"))
     replace_collection(clean, target)
     counts = {"antes": before.get["filas"], "despues": after.get["filas"]}
     log.info("clean products: %(antes)d rows read, %(despues)d rows kept", counts)
