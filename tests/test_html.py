@@ -1,8 +1,10 @@
 """HTML pass on small pages made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrina.functions.html import page_title
+from vitrina.operators import extract
 from vitrina.operators.extract import CardProfile, Field, attr_of, extract_blocks, extract_cards, text_of
 from vitrina.operators.htmldom import inner_html, parse
 from vitrina.plans.pages import PRODUCTO, next_page_links, rental_tiles
@@ -111,3 +113,18 @@ def test_custom_profile_with_many_and_container_fields(spark):
     html = "<article data-id='7'><h1>T</h1><ul><li>a<li>b</ul></article><article></article>"
     rows = extract_cards(_pages(spark, html), profile).orderBy("card_pos").collect()
     assert [(r.id, r.all, r.title) for r in rows] == [("7", ["a", "b"], "T"), (None, [], None)]
+
+
+def test_workers_hold_few_pages_at_once(spark, monkeypatch):
+    def memory_in_use(source):
+        with open("/proc/self/statm") as f:
+            return parse(f"<p id={int(f.read().split()[1]) * 4096 >> 20}></p>")
+
+    def most(n):
+        pages = spark.range(0, n, 1, 1).select(F.col("id").alias("page_id"), F.concat(F.repeat(F.lit("x"), 20_000), "id").alias("html"))
+        rows = extract_cards(pages, CardProfile("p", {"mb": attr_of("", "id")})).collect()
+        assert sorted(r.page_id for r in rows) == list(range(n))
+        return max(int(r.mb) for r in rows)
+
+    monkeypatch.setattr(extract, "parse", memory_in_use)
+    assert most(3000) < most(1) + 30
