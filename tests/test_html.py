@@ -128,3 +128,19 @@ def test_workers_hold_few_pages_at_once(spark, monkeypatch):
 
     monkeypatch.setattr(extract, "parse", memory_in_use)
     assert most(3000) < most(1) + 30
+
+
+def test_next_links_need_few_pages_in_memory(spark, monkeypatch):
+    def memory_in_use(source):
+        with open("/proc/self/statm") as f:
+            return parse(f"<a class=paginacion__siguiente href={int(f.read().split()[1]) * 4096 >> 20}></a>")
+
+    def most(n):
+        pages = spark.range(0, n, 1, 1).select(F.col("id").alias("page_id"), F.lit(1).alias("portal_id"), F.lit("").alias("url"),
+                                               F.concat(F.repeat(F.lit("x"), 20_000), "id").alias("html"))
+        rows = next_page_links(pages).collect()
+        assert sorted(r.page_id for r in rows) == list(range(n))
+        return max(int(r.next_url) for r in rows)
+
+    monkeypatch.setattr(extract, "parse", memory_in_use)
+    assert most(3000) < most(1) + 30
